@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ranking import argmax
-from ledgerlens.operators.ledger import trailing_window_transactions
+from ledgerlens.operators.ledger import ledger_sql_ctes, trailing_window_transactions
 
 
 def weekday_activity(ledger: DataFrame, as_of, days: int = 28) -> DataFrame:
@@ -73,3 +73,36 @@ def weekday_daypart_heatmap(ledger: DataFrame, as_of, days: int = 28) -> DataFra
         .groupBy("weekday", "daypart")
         .agg(F.count(F.lit(1)).alias("txn_count"), F.countDistinct("customer_id").alias("customers"))
     )
+
+
+# --- DuckDB statements of what the habit jobs return (used as test oracles) -----------
+
+_TRAILING = f"{ledger_sql_ctes()}, recent AS (SELECT * FROM ledger_n WHERE age_days <= 28)"
+
+WEEKDAY_ACTIVITY_SQL = f"""WITH {_TRAILING}
+SELECT customer_id, weekday, count(*) AS txn_count FROM recent GROUP BY customer_id, weekday"""
+
+DAYPART_ACTIVITY_SQL = f"""WITH {_TRAILING}
+SELECT customer_id, daypart, count(*) AS txn_count FROM recent GROUP BY customer_id, daypart"""
+
+WEEKDAY_RANKS_SQL = f"""WITH {_TRAILING}, a AS (
+  SELECT customer_id, weekday, count(*) AS txn_count FROM recent GROUP BY customer_id, weekday)
+SELECT customer_id, weekday, txn_count,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY txn_count DESC, weekday NULLS FIRST) AS INTEGER) AS rank
+FROM a"""
+
+DAYPART_RANKS_SQL = f"""WITH {_TRAILING}, a AS (
+  SELECT customer_id, daypart, count(*) AS txn_count FROM recent GROUP BY customer_id, daypart)
+SELECT customer_id, daypart, txn_count,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY txn_count DESC, daypart) AS INTEGER) AS rank
+FROM a"""
+
+TOP_WEEKDAY_SQL = f"""WITH r AS ({WEEKDAY_RANKS_SQL})
+SELECT customer_id, weekday AS top_weekday, txn_count FROM r WHERE rank = 1"""
+
+TOP_DAYPART_SQL = f"""WITH r AS ({DAYPART_RANKS_SQL})
+SELECT customer_id, daypart AS top_daypart, txn_count FROM r WHERE rank = 1"""
+
+WEEKDAY_DAYPART_HEATMAP_SQL = f"""WITH {_TRAILING}
+SELECT weekday, daypart, count(*) AS txn_count, count(DISTINCT customer_id) AS customers
+FROM recent GROUP BY weekday, daypart"""

@@ -165,3 +165,130 @@ def recently_active_customers(ledger: DataFrame, as_of: str | AsOf, days: int =
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("txn_count"))
     )
+
+
+# --- DuckDB statements of what the ledger jobs return (used as test oracles) ----------
+# They restate the rules above in SQL over the raw ``points_txn`` view, with
+# window membership written as ``age_days <= N`` and the report clock fixed
+# at 2025-12-31 12:00:00.
+
+SQL_AS_OF_DATE = "DATE '2025-12-31'"
+SQL_AS_OF_FRACTION = "0.5"
+
+
+def sql_event_date(col: str) -> str:
+    """SQL for the strict ``YYYY-MM-DD`` date prefix of a text column."""
+    head = f"substr({col}, 1, 10)"
+    return (
+        f"CASE WHEN regexp_matches({head}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+        f"THEN CAST(try_strptime({head}, '%Y-%m-%d') AS DATE) END"
+    )
+
+
+def sql_event_ts(col: str) -> str:
+    """SQL for the strict wall-clock timestamp of a text column."""
+    d = sql_event_date(col)
+    h, m, s = (f"TRY_CAST(substr({col}, {i}, 2) AS INTEGER)" for i in (12, 15, 18))
+    return (
+        f"CASE WHEN length({col}) = 10 THEN CAST({d} AS TIMESTAMP) "
+        f"WHEN ({d}) IS NOT NULL AND substr({col}, 11, 1) IN (' ', 'T') "
+        f"AND regexp_matches(substr({col}, 12, 8), '^[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+        f"AND {h} <= 23 AND {m} <= 59 AND {s} <= 59 "
+        f"THEN CAST({d} AS TIMESTAMP) + to_hours({h}) + to_minutes({m}) + to_seconds({s}) END"
+    )
+
+
+def sql_age(date_col: str, as_of_date: str = SQL_AS_OF_DATE, fraction: str = SQL_AS_OF_FRACTION) -> str:
+    return f"(CAST({as_of_date} - {date_col} AS DOUBLE) + {fraction})"
+
+
+def ledger_sql_ctes(visible_by: str | None = None, as_of_date: str = SQL_AS_OF_DATE,
+                    fraction: str = SQL_AS_OF_FRACTION) -> str:
+    """CTEs ``ledger_n`` (the normalized ledger) over the raw ``points_txn`` view."""
+    visible = f"AND ingested_at <= TIMESTAMP '{visible_by}'" if visible_by else ""
+    return f"""
+ledger_ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY txn_id ORDER BY ingested_at, customer_id NULLS FIRST, points NULLS FIRST,
+      created_at NULLS FIRST, source_system NULLS FIRST) AS rn_
+  FROM points_txn
+),
+ledger_p AS (
+  SELECT txn_id, customer_id, points, created_at, source_system, ingested_at,
+         {sql_event_ts('created_at')} AS event_ts,
+         {sql_event_date('created_at')} AS event_date
+  FROM ledger_ranked WHERE rn_ = 1 {visible}
+),
+ledger_n AS (
+  SELECT *, {sql_age('event_date', as_of_date, fraction)} AS age_days,
+         hour(event_ts) AS hour,
+         CAST(dayofweek(event_ts) AS VARCHAR) AS weekday,
+         CASE WHEN hour(event_ts) BETWEEN 7 AND 12 THEN 'Manhã'
+              WHEN hour(event_ts) BETWEEN 13 AND 18 THEN 'Tarde'
+              WHEN hour(event_ts) BETWEEN 19 AND 23 THEN 'Noite'
+              ELSE 'Madrugada' END AS daypart
+  FROM ledger_p
+)"""
+
+
+SQL_WINDOWS = (("life", None), ("d56", 56), ("d28", 28), ("d14", 14), ("d7", 7))
+
+
+def _sql_in(days) -> str:
+    return "TRUE" if days is None else f"age_days <= {days}"
+
+
+def sql_summary_select() -> str:
+    """Select list of the per-customer ledger measures, over ``ledger_n``."""
+    counts = [f"count(CASE WHEN {_sql_in(d)} THEN 1 END) AS txn_count_{n}" for n, d in SQL_WINDOWS]
+    credits = [f"CAST(sum(CASE WHEN points > 0 AND {_sql_in(d)} THEN points ELSE 0 END) AS BIGINT) AS credits_{n}"
+               for n, d in SQL_WINDOWS]
+    debits = [f"CAST(sum(CASE WHEN points < 0 AND {_sql_in(d)} THEN points ELSE 0 END) AS BIGINT) AS debits_{n}"
+              for n, d in SQL_WINDOWS]
+    return ", ".join(
+        ["customer_id", *counts, "min(age_days) AS recency_days", "CAST(sum(points) AS BIGINT) AS points_balance",
+         *credits, *debits]
+    )
+
+
+NORMALIZED_TRANSACTIONS_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT txn_id, customer_id, points, created_at, source_system, ingested_at, event_ts, event_date,
+       age_days, hour, weekday, daypart FROM ledger_n"""
+
+TRAILING_WINDOW_TRANSACTIONS_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT txn_id, customer_id, points, created_at, source_system, ingested_at, event_ts, event_date,
+       age_days, hour, weekday, daypart FROM ledger_n WHERE age_days <= 28"""
+
+TRANSACTION_COUNTS_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, {", ".join(f"count(CASE WHEN {_sql_in(d)} THEN 1 END) AS txn_count_{n}" for n, d in SQL_WINDOWS)}
+FROM ledger_n GROUP BY customer_id"""
+
+CUSTOMER_RECENCY_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, min(age_days) AS recency_days, max(event_date) AS last_event_date
+FROM ledger_n GROUP BY customer_id"""
+
+LEDGER_BALANCE_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, CAST(sum(points) AS BIGINT) AS points_balance FROM ledger_n GROUP BY customer_id"""
+
+POINTS_CREDITED_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, {", ".join(
+    f"CAST(sum(CASE WHEN points > 0 AND {_sql_in(d)} THEN points ELSE 0 END) AS BIGINT) AS credits_{n}"
+    for n, d in SQL_WINDOWS)}
+FROM ledger_n GROUP BY customer_id"""
+
+POINTS_DEBITED_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, {", ".join(
+    f"CAST(sum(CASE WHEN points < 0 AND {_sql_in(d)} THEN points ELSE 0 END) AS BIGINT) AS debits_{n}"
+    for n, d in SQL_WINDOWS)}
+FROM ledger_n GROUP BY customer_id"""
+
+TRANSACTION_SUMMARY_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT {sql_summary_select()} FROM ledger_n GROUP BY customer_id"""
+
+ENGAGEMENT_RATIO_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, count(CASE WHEN age_days <= 28 THEN 1 END) AS txn_count_d28, count(*) AS txn_count_life,
+       CAST(count(CASE WHEN age_days <= 28 THEN 1 END) AS DOUBLE) / count(*) AS engagement_d28
+FROM ledger_n GROUP BY customer_id"""
+
+RECENTLY_ACTIVE_CUSTOMERS_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, count(*) AS txn_count FROM ledger_n WHERE age_days <= 28 GROUP BY customer_id"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeframes import AsOf, age_days, parse_event_date, parse_event_ts
+from ledgerlens.operators.ledger import ledger_sql_ctes, sql_age, sql_event_date, sql_event_ts
 from ledgerlens.sources.schemas import FLAG_COLUMNS
 
 MEMBER_COLUMNS = ("customer_id", "stored_balance", "created_at", "updated_at", *FLAG_COLUMNS)
@@ -233,3 +234,94 @@ def cohort_retention(members: DataFrame, ledger: DataFrame, last_month: str) ->
         F.coalesce(F.col("active"), F.lit(0)).cast("bigint").alias("active"),
         (F.coalesce(F.col("active"), F.lit(0)) / F.col("cohort_size")).cast("double").alias("retention"),
     )
+
+
+# --- DuckDB statements of what the member jobs return (used as test oracles) ----------
+
+_FLAGS = ", ".join(FLAG_COLUMNS)
+
+CUSTOMER_TENURE_SQL = f"""SELECT customer_id, {sql_event_ts('created_at')} AS registered_at,
+  {sql_event_date('created_at')} AS registered_date, {sql_age(sql_event_date('created_at'))} AS tenure_days
+FROM members"""
+
+MEMBERS_INGEST_SQL = f"""SELECT customer_id, stored_balance, created_at, updated_at,
+  {sql_event_ts('created_at')} AS registered_at, {sql_event_date('created_at')} AS registered_date,
+  {sql_event_ts('updated_at')} AS updated_ts,
+  {", ".join(f"CASE WHEN {c} IN (0, 1) THEN {c} END AS {c}" for c in FLAG_COLUMNS)}
+FROM members"""
+
+INACTIVE_CUSTOMERS_SQL = f"""SELECT customer_id, {sql_event_date('created_at')} AS registered_date, stored_balance
+FROM members m WHERE NOT EXISTS (SELECT 1 FROM points_txn t WHERE t.customer_id = m.customer_id)"""
+
+RECONCILE_BALANCES_SQL = f"""WITH {ledger_sql_ctes()}, s AS (
+  SELECT customer_id, sum(points) AS ls FROM ledger_n GROUP BY customer_id)
+SELECT m.customer_id, m.stored_balance, CAST(coalesce(s.ls, 0) AS BIGINT) AS ledger_balance,
+       CAST(m.stored_balance - coalesce(s.ls, 0) AS BIGINT) AS difference,
+       m.stored_balance - coalesce(s.ls, 0) = 0 AS matches
+FROM members m LEFT JOIN s ON m.customer_id = s.customer_id"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, count(*) AS txn_count, CAST(sum(points) AS BIGINT) AS points_sum,
+       min(event_date) AS first_date, max(event_date) AS last_date
+FROM ledger_n l WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM members m WHERE m.customer_id = l.customer_id)
+GROUP BY customer_id"""
+
+REGISTERED_AFTER_FIRST_TXN_SQL = f"""WITH {ledger_sql_ctes()}, f AS (
+  SELECT customer_id, min(event_date) AS first_txn_date FROM ledger_n
+  WHERE event_date IS NOT NULL GROUP BY customer_id),
+r AS (SELECT customer_id, {sql_event_date('created_at')} AS registered_date FROM members)
+SELECT r.customer_id, r.registered_date, f.first_txn_date,
+       CAST(r.registered_date - f.first_txn_date AS INTEGER) AS days_late
+FROM r JOIN f ON r.customer_id = f.customer_id WHERE r.registered_date > f.first_txn_date"""
+
+PLATFORM_ADOPTION_SQL = " UNION ALL ".join(
+    f"""SELECT '{c[4:]}' AS platform, count(CASE WHEN {c} = 1 THEN 1 END) AS connected, count({c}) AS known,
+       CAST(count(CASE WHEN {c} = 1 THEN 1 END) AS DOUBLE) / count(*) AS share FROM members"""
+    for c in FLAG_COLUMNS
+)
+
+COHORT_RETENTION_SQL = f"""WITH {ledger_sql_ctes()},
+reg AS (SELECT customer_id, date_trunc('month', {sql_event_date('created_at')}) AS cohort FROM members),
+c AS (SELECT CAST(cohort AS DATE) AS cohort, count(*) AS cohort_size FROM reg
+      WHERE cohort IS NOT NULL AND cohort <= DATE '2025-12-01' GROUP BY cohort),
+grid AS (SELECT cohort, cohort_size, CAST(k AS INTEGER) AS k FROM c,
+         range(0, CAST(datediff('month', cohort, DATE '2025-12-01') AS BIGINT) + 1) t(k)),
+act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', event_date) AS DATE) AS month FROM ledger_n
+        WHERE event_date IS NOT NULL AND customer_id IS NOT NULL),
+hits AS (SELECT CAST(r.cohort AS DATE) AS cohort, CAST(datediff('month', r.cohort, a.month) AS INTEGER) AS k,
+                count(DISTINCT r.customer_id) AS active
+         FROM reg r JOIN act a ON r.customer_id = a.customer_id GROUP BY 1, 2)
+SELECT g.cohort, g.k, g.cohort_size, CAST(coalesce(h.active, 0) AS BIGINT) AS active,
+       CAST(coalesce(h.active, 0) AS DOUBLE) / g.cohort_size AS retention
+FROM grid g LEFT JOIN hits h ON g.cohort = h.cohort AND g.k = h.k"""
+
+_CHANGES_D = """changes_d AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY changed_at) AS rc_ FROM member_changes) WHERE rc_ = 1)"""
+
+MEMBER_UPSERT_SQL = f"""WITH {_CHANGES_D},
+win AS (SELECT * FROM (SELECT *, row_number() OVER (
+  PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) AS rw_ FROM changes_d) WHERE rw_ = 1),
+ids AS (SELECT customer_id FROM members UNION SELECT customer_id FROM win)
+SELECT i.customer_id,
+  CASE WHEN w.change_id IS NOT NULL THEN w.stored_balance ELSE m.stored_balance END AS stored_balance,
+  m.created_at, m.updated_at,
+  {", ".join(f"CASE WHEN w.change_id IS NOT NULL THEN w.{c} ELSE m.{c} END AS {c}" for c in FLAG_COLUMNS)},
+  w.change_id AS last_change_id, w.changed_at AS last_changed_at
+FROM ids i LEFT JOIN members m ON i.customer_id = m.customer_id LEFT JOIN win w ON i.customer_id = w.customer_id
+WHERE w.op IS NULL OR w.op <> 'delete'"""
+
+MEMBER_HISTORY_SCD2_SQL = f"""WITH {_CHANGES_D},
+v AS (
+  SELECT customer_id, CAST(NULL AS TIMESTAMP) AS valid_from, CAST(NULL AS BIGINT) AS change_id, FALSE AS is_deleted,
+         stored_balance, {_FLAGS}, 0 AS seq FROM members
+  UNION ALL
+  SELECT customer_id, changed_at, change_id, op = 'delete',
+         CASE WHEN op <> 'delete' THEN stored_balance END,
+         {", ".join(f"CASE WHEN op <> 'delete' THEN {c} END" for c in FLAG_COLUMNS)}, 1 FROM changes_d),
+o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY seq, valid_from NULLS FIRST, change_id NULLS FIRST) AS version,
+             lead(valid_from) OVER (PARTITION BY customer_id ORDER BY seq, valid_from NULLS FIRST, change_id NULLS FIRST) AS valid_to,
+             count(*) OVER (PARTITION BY customer_id) AS n_ FROM v)
+SELECT customer_id, CAST(version AS BIGINT) AS version, valid_from, valid_to, version = n_ AS is_current, is_deleted,
+       change_id, stored_balance, {_FLAGS}
+FROM o"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ranking import argmax
 from ledgerlens.functions.timeframes import WINDOWS, AsOf, in_window
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.ledger import SQL_WINDOWS, ledger_sql_ctes
 
 
 def _as_of(value) -> AsOf:
@@ -124,3 +125,73 @@ def top_products(usage: DataFrame, windows=WINDOWS) -> DataFrame:
     return best.select(
         "customer_id", *[F.col(f"best_{name}").getField("k0").alias(f"top_product_{name}") for name, _ in windows]
     )
+
+
+# --- DuckDB statements of what the product jobs return (used as test oracles) ---------
+
+
+def enriched_sql_ctes(visible_by: str | None = None) -> str:
+    """CTEs up to ``enriched``: the normalized ledger joined to distinct lines and products."""
+    return ledger_sql_ctes(visible_by) + """,
+lines_d AS (
+  SELECT line_id, txn_id, product_id, quantity, unit_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY txn_id) AS rl_ FROM txn_lines) WHERE rl_ = 1
+),
+enriched AS (
+  SELECT l.txn_id, l.customer_id, l.points, l.event_date, l.age_days, t.line_id, t.product_id,
+         p.product_name, p.product_category, t.quantity, p.product_id IS NOT NULL AS product_matched
+  FROM ledger_n l
+  LEFT JOIN lines_d t ON l.txn_id = t.txn_id
+  LEFT JOIN products p ON t.product_id = p.product_id
+)"""
+
+
+def _sql_uses() -> str:
+    return ", ".join(
+        f"count(CASE WHEN {'TRUE' if d is None else f'age_days <= {d}'} THEN 1 END) AS uses_{n}" for n, d in SQL_WINDOWS
+    )
+
+
+def sql_ranked(keys: str, with_category: bool) -> str:
+    tie = "product_name NULLS FIRST" + (", product_category NULLS FIRST" if with_category else "")
+    ranks = ", ".join(
+        f"row_number() OVER (PARTITION BY customer_id ORDER BY uses_{n} DESC, {tie}) AS rank_{n}" for n, _ in SQL_WINDOWS
+    )
+    return f"""usage AS (SELECT {keys}, {_sql_uses()} FROM enriched GROUP BY {keys}),
+ranked AS (SELECT *, {ranks} FROM usage)"""
+
+
+def sql_tops(with_category: bool, active_only: bool) -> str:
+    cols = []
+    for n, _ in SQL_WINDOWS:
+        cond = f"rank_{n} = 1" + (f" AND uses_{n} > 0" if active_only and n != "life" else "")
+        cols.append(f"max(CASE WHEN {cond} THEN product_name END) AS top_product_{n}")
+        if with_category:
+            cols.append(f"max(CASE WHEN {cond} THEN product_category END) AS top_category_{n}")
+    return ", ".join(cols)
+
+
+ENRICHED_LINES_SQL = f"""WITH {enriched_sql_ctes()}
+SELECT txn_id, customer_id, points, event_date, age_days, line_id, product_id, product_name, product_category
+FROM enriched"""
+
+PRODUCT_USAGE_SQL = f"""WITH {enriched_sql_ctes()}
+SELECT customer_id, product_name, {_sql_uses()} FROM enriched GROUP BY customer_id, product_name"""
+
+PRODUCT_CATEGORY_USAGE_SQL = f"""WITH {enriched_sql_ctes()}
+SELECT customer_id, product_name, product_category, {_sql_uses()}
+FROM enriched GROUP BY customer_id, product_name, product_category"""
+
+PRODUCT_RANKS_SQL = f"""WITH {enriched_sql_ctes()}, {sql_ranked("customer_id, product_name, product_category", True)}
+SELECT customer_id, product_name, product_category, {", ".join(f"uses_{n}" for n, _ in SQL_WINDOWS)},
+       {", ".join(f"CAST(rank_{n} AS INTEGER) AS rank_{n}" for n, _ in SQL_WINDOWS)}
+FROM ranked"""
+
+TOP_PRODUCTS_SQL = f"""WITH {enriched_sql_ctes()}, {sql_ranked("customer_id, product_name", False)}
+SELECT customer_id, {sql_tops(False, False)} FROM ranked GROUP BY customer_id"""
+
+TOP_PRODUCT_CATEGORIES_SQL = f"""WITH {enriched_sql_ctes()}, {sql_ranked("customer_id, product_name, product_category", True)}
+SELECT customer_id, {sql_tops(True, False)} FROM ranked GROUP BY customer_id"""
+
+TOP_PRODUCTS_ACTIVE_ONLY_SQL = f"""WITH {enriched_sql_ctes()}, {sql_ranked("customer_id, product_name, product_category", True)}
+SELECT customer_id, {sql_tops(True, True)} FROM ranked GROUP BY customer_id"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeframes import AsOf
 from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.operators.ledger import with_event_time
+from ledgerlens.operators.ledger import ledger_sql_ctes, sql_event_date, sql_event_ts, with_event_time
 from ledgerlens.operators.products import dedup_lines
 
 # Reasons a ledger row is rejected at ingest, in the order they are checked.
@@ -148,3 +148,72 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- DuckDB statements of what the quality jobs return (used as test oracles) ---------
+
+_SPLIT = f"""{ledger_sql_ctes()}, split AS (
+  SELECT *, CASE WHEN customer_id IS NULL OR regexp_matches(customer_id, '^\\s*$') THEN 'missing_customer'
+                 WHEN points IS NULL THEN 'missing_points'
+                 WHEN event_date IS NULL THEN 'bad_created_at' END AS reason
+  FROM ledger_n)"""
+
+LEDGER_INGEST_SQL = f"""WITH {_SPLIT}
+SELECT txn_id, customer_id, points, created_at, source_system, ingested_at, event_ts, event_date
+FROM split WHERE reason IS NULL"""
+
+QUARANTINED_TRANSACTIONS_SQL = f"""WITH {_SPLIT}
+SELECT txn_id, customer_id, points, created_at, source_system, ingested_at, reason
+FROM split WHERE reason IS NOT NULL"""
+
+LEDGER_QUALITY_REPORT_SQL = f"""WITH p AS (
+  SELECT *, {sql_event_date('created_at')} AS event_date, {sql_event_ts('created_at')} AS event_ts FROM points_txn),
+n AS (SELECT count(*) AS total FROM points_txn),
+c AS (
+  SELECT 'null_customer' AS check_name, count(CASE WHEN customer_id IS NULL THEN 1 END) AS failing_rows FROM p
+  UNION ALL SELECT 'unknown_customer', count(*) FROM p
+    WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM members m WHERE m.customer_id = p.customer_id)
+  UNION ALL SELECT 'null_points', count(CASE WHEN points IS NULL THEN 1 END) FROM p
+  UNION ALL SELECT 'zero_points', count(CASE WHEN points = 0 THEN 1 END) FROM p
+  UNION ALL SELECT 'bad_date', count(CASE WHEN event_date IS NULL THEN 1 END) FROM p
+  UNION ALL SELECT 'bad_time', count(CASE WHEN event_ts IS NULL AND event_date IS NOT NULL THEN 1 END) FROM p
+  UNION ALL SELECT 'future_date', count(CASE WHEN event_date > DATE '2025-12-31' THEN 1 END) FROM p
+  UNION ALL SELECT 'repeated_row', count(*) - count(DISTINCT txn_id) FROM p
+  UNION ALL SELECT 'nonstandard_source',
+    count(CASE WHEN source_system IS NULL OR source_system NOT IN ('twitch', 'cursos') THEN 1 END) FROM p
+  UNION ALL SELECT 'late_arrival',
+    count(CASE WHEN ingested_at > event_ts + INTERVAL 24 HOURS THEN 1 END) FROM p)
+SELECT check_name, CAST(failing_rows AS BIGINT) AS failing_rows, CAST(failing_rows AS DOUBLE) / n.total AS share
+FROM c, n"""
+
+DUPLICATE_TRANSACTIONS_SQL = """SELECT txn_id, count(*) AS copies, count(DISTINCT ingested_at) AS distinct_ingests,
+  min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+  count(DISTINCT row(customer_id, points, created_at, source_system)) = 1 AS same_values
+FROM points_txn GROUP BY txn_id HAVING count(*) > 1"""
+
+_LINES_FLAGGED = """lf AS (
+  SELECT DISTINCT ON (line_id) line_id, txn_id, product_id, quantity, unit_value,
+         EXISTS (SELECT 1 FROM points_txn t WHERE t.txn_id = l.txn_id) AS txn_known,
+         EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id) AS product_known
+  FROM txn_lines l ORDER BY line_id)"""
+
+LINES_INGEST_SQL = f"""WITH {_LINES_FLAGGED}
+SELECT line_id, txn_id, product_id, quantity, unit_value, txn_known, product_known FROM lf"""
+
+ORPHAN_LINES_SQL = f"""WITH {_LINES_FLAGGED}
+SELECT line_id, txn_id, product_id,
+  CASE WHEN NOT txn_known AND NOT product_known THEN 'both'
+       WHEN NOT txn_known THEN 'unknown_txn' ELSE 'unknown_product' END AS reason
+FROM lf WHERE NOT txn_known OR NOT product_known"""
+
+PRODUCT_NAME_CONFLICTS_SQL = """SELECT lower(trim(product_name, ' ')) AS normalized_name, count(*) AS product_count,
+  list(product_id ORDER BY product_id) AS product_ids, count(DISTINCT product_name) AS distinct_names,
+  count(DISTINCT product_category) AS distinct_categories
+FROM products WHERE product_name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("points_txn", "txn_lines", "members", "member_changes", "products")
+)
+
+PRODUCTS_INGEST_SQL = "SELECT product_id, product_name, product_description, product_category FROM products"

@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.ledger import ledger_sql_ctes
+from ledgerlens.operators.products import enriched_sql_ctes
+from ledgerlens.session import work_dir
 
 # Product categories of redeemable items; every other category is an earning action.
 ITEM_CATEGORIES = ("lâmina", "machado", "arco", "cajado", "armadura", "escudo", "anel", "poção", "montaria", "relíquia")
@@ -228,6 +231,7 @@ def count_strictly_below(spark: SparkSession, values: DataFrame, value: str) ->
     window inside each partition gives the rest. Returns ``value``, ``below``
     and ``total``.
     """
+    work_dir(spark)
     hist = values.groupBy(value).agg(F.count(F.lit(1)).alias("c"))
     ranged = hist.repartitionByRange(F.col(value).asc_nulls_first()).withColumn("pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
@@ -299,3 +303,100 @@ def approx_product_reach(enriched: DataFrame, rsd: float = APPROX_RSD) -> DataFr
         F.count(F.lit(1)).alias("line_rows"),
         F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
     )
+
+
+# --- DuckDB statements of what the report jobs return (used as test oracles) ----------
+
+_L = ledger_sql_ctes()
+_E = enriched_sql_ctes()
+
+SOURCE_SHARE_SQL = f"""WITH {_L}
+SELECT source_system, count(*) AS txn_count, count(*) / sum(count(*)) OVER () AS share
+FROM ledger_n GROUP BY source_system"""
+
+REDEMPTION_SHARE_SQL = f"""WITH {_L}
+SELECT count(*) AS txn_count, count(CASE WHEN points < 0 THEN 1 END) AS redemption_count,
+       CAST(count(CASE WHEN points < 0 THEN 1 END) AS DOUBLE) / nullif(count(*), 0) AS share
+FROM ledger_n"""
+
+DAILY_CUMULATIVE_REPORT_SQL = f"""WITH {_L}, d AS (
+  SELECT event_date, count(*) AS txn_count FROM ledger_n WHERE event_date IS NOT NULL GROUP BY event_date)
+SELECT event_date, txn_count, CAST(sum(txn_count) OVER (ORDER BY event_date) AS BIGINT) AS cumulative_txn FROM d"""
+
+DAILY_POINTS_LIABILITY_SQL = f"""WITH {_L}, d AS (
+  SELECT event_date, CAST(sum(CASE WHEN points > 0 THEN points ELSE 0 END) AS BIGINT) AS credits,
+         CAST(sum(CASE WHEN points < 0 THEN points ELSE 0 END) AS BIGINT) AS debits
+  FROM ledger_n WHERE event_date IS NOT NULL GROUP BY event_date)
+SELECT event_date, credits, debits, credits + debits AS points_net,
+       CAST(sum(credits + debits) OVER (ORDER BY event_date) AS BIGINT) AS outstanding FROM d"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""WITH {_L}, d AS (
+  SELECT *, CAST(date_trunc('month', event_date) AS DATE) AS month FROM ledger_n WHERE event_date IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS month FROM d WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT m.month, m.txn_count, m.active_customers, coalesce(n.new_customers, 0) AS new_customers
+FROM (SELECT month, count(*) AS txn_count, count(DISTINCT customer_id) AS active_customers FROM d GROUP BY month) m
+LEFT JOIN (SELECT month, count(*) AS new_customers FROM f GROUP BY month) n ON m.month = n.month"""
+
+CUSTOMER_DAILY_ROLLUP_SQL = f"""WITH {_L}
+SELECT customer_id, event_date, count(*) AS txn_count,
+       CAST(sum(CASE WHEN points > 0 THEN points ELSE 0 END) AS BIGINT) AS credits,
+       CAST(sum(CASE WHEN points < 0 THEN points ELSE 0 END) AS BIGINT) AS debits,
+       CAST(sum(points) AS BIGINT) AS points_sum
+FROM ledger_n GROUP BY customer_id, event_date"""
+
+LONGEST_ACTIVITY_STREAK_SQL = f"""WITH {_L}, d AS (
+  SELECT DISTINCT customer_id, event_date FROM ledger_n WHERE customer_id IS NOT NULL AND event_date IS NOT NULL),
+g AS (SELECT *, event_date - CAST(row_number() OVER (PARTITION BY customer_id ORDER BY event_date) AS INTEGER) AS grp FROM d),
+r AS (SELECT customer_id, count(*) AS n, min(event_date) AS s, max(event_date) AS e FROM g GROUP BY customer_id, grp),
+b AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, s) AS rk,
+             sum(n) OVER (PARTITION BY customer_id) AS active_days FROM r)
+SELECT customer_id, CAST(n AS INTEGER) AS streak_days, s AS streak_start, e AS streak_end,
+       CAST(active_days AS BIGINT) AS active_days FROM b WHERE rk = 1"""
+
+BALANCE_OVERDRAFT_EVENTS_SQL = f"""WITH {_L}, r AS (
+  SELECT customer_id, txn_id, event_ts, points,
+         sum(coalesce(points, 0)) OVER (PARTITION BY customer_id ORDER BY event_ts, txn_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_balance
+  FROM ledger_n WHERE customer_id IS NOT NULL AND event_ts IS NOT NULL),
+p AS (SELECT *, lag(running_balance) OVER (PARTITION BY customer_id ORDER BY event_ts, txn_id) AS prev FROM r)
+SELECT customer_id, txn_id, event_ts, points, CAST(running_balance AS BIGINT) AS running_balance
+FROM p WHERE running_balance < 0 AND (prev IS NULL OR prev >= 0)"""
+
+RFM_SEGMENTS_SQL = f"""WITH {_L}, s AS (
+  SELECT customer_id, count(*) AS f, min(age_days) AS r,
+         sum(CASE WHEN points > 0 THEN points ELSE 0 END) AS m
+  FROM ledger_n WHERE customer_id IS NOT NULL GROUP BY customer_id),
+n AS (SELECT count(*) AS n FROM s),
+sc AS (SELECT s.customer_id,
+  CAST(1 + floor(5.0 * (SELECT count(*) FROM s s2 WHERE s2.r IS NULL AND s.r IS NOT NULL OR s2.r > s.r) / n.n) AS INTEGER) AS r_score,
+  CAST(1 + floor(5.0 * (SELECT count(*) FROM s s2 WHERE s2.f < s.f) / n.n) AS INTEGER) AS f_score,
+  CAST(1 + floor(5.0 * (SELECT count(*) FROM s s2 WHERE s2.m < s.m) / n.n) AS INTEGER) AS m_score
+  FROM s, n)
+SELECT customer_id, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm FROM sc"""
+
+MOST_FREQUENT_PRODUCTS_SQL = f"""WITH {_E}, c AS (
+  SELECT product_name, product_category, count(*) AS line_count FROM enriched WHERE product_matched
+  GROUP BY product_name, product_category),
+r AS (SELECT *, row_number() OVER (ORDER BY line_count DESC, product_name NULLS FIRST,
+                                   product_category NULLS FIRST) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, product_name, product_category, line_count FROM r WHERE rank <= 5"""
+
+PRODUCT_MATCH_COVERAGE_SQL = f"""WITH {_E}
+SELECT count(*) AS total_rows, count(CASE WHEN product_matched THEN 1 END) AS matched_rows,
+       CAST(count(CASE WHEN product_matched THEN 1 END) AS DOUBLE) / nullif(count(*), 0) AS coverage
+FROM enriched"""
+
+PRODUCT_GROUP_MIX_SQL = f"""WITH {_E}, g AS (
+  SELECT *, CASE WHEN NOT product_matched THEN 'unmatched'
+                 WHEN product_category IN ({", ".join(f"'{c}'" for c in ITEM_CATEGORIES)}) THEN 'item'
+                 ELSE 'engagement' END AS product_group FROM enriched)
+SELECT product_group, count(*) AS line_rows, count(*) / sum(count(*)) OVER () AS share,
+       count(CASE WHEN points > 0 THEN 1 END) AS credit_rows, count(CASE WHEN points < 0 THEN 1 END) AS debit_rows
+FROM g GROUP BY product_group"""
+
+ITEM_REDEMPTIONS_MONTHLY_SQL = f"""WITH {_E}
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, product_category,
+       count(DISTINCT txn_id) AS redemptions, count(*) AS line_rows,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+FROM enriched WHERE points < 0 AND product_matched AND event_date IS NOT NULL GROUP BY 1, 2"""

@@ -35,10 +35,13 @@ from ledgerlens.functions.timeframes import (
     AsOf,
     in_window,
 )
-from ledgerlens.operators.ledger import engagement, summary_exprs
+from ledgerlens.operators.ledger import SQL_WINDOWS, engagement, sql_age, sql_event_date, sql_summary_select, summary_exprs
 from ledgerlens.operators.members import customer_tenure
 from ledgerlens.operators.products import (
     enrich_with_products,
+    enriched_sql_ctes,
+    sql_ranked,
+    sql_tops,
     product_category_usage,
     product_usage,
     top_product_categories,
@@ -233,3 +236,73 @@ def profile_diff(snapshot_a: DataFrame, snapshot_b: DataFrame) -> DataFrame:
         (in_a & ~F.col("top_product_d28_a").eqNullSafe(F.col("top_product_d28_b"))).alias("product_changed"),
         (in_a & ~F.col("top_daypart_d28_a").eqNullSafe(F.col("top_daypart_d28_b"))).alias("daypart_changed"),
     )
+
+
+# --- DuckDB statements of what the profile jobs return (used as test oracles) ---------
+
+def profile_sql(compact: bool = False, visible_by: str | None = None) -> str:
+    """SQL of the profile at 2025-12-31 12:00:00, optionally over rows ingested by ``visible_by``.
+
+    Built with ``row_number`` rankings and one join per ranked winner, as a
+    check on the single-aggregate arg-max of the Spark plan.
+    """
+    names = [n for n, _ in SQL_WINDOWS]
+    keys = "customer_id, product_name" + ("" if compact else ", product_category")
+    top_cols = []
+    for n in names:
+        top_cols.append(f"t.top_product_{n}")
+        if not compact:
+            top_cols.append(f"t.top_category_{n}")
+    no_weekday = NO_WEEKDAY_COMPACT if compact else NO_WEEKDAY_DEFAULT
+    summary_cols = (
+        [f"s.txn_count_{n}" for n in names] + ["s.recency_days", "s.points_balance"]
+        + [f"s.credits_{n}" for n in names] + [f"s.debits_{n}" for n in names]
+    )
+    return f"""WITH {enriched_sql_ctes(visible_by)}, {sql_ranked(keys, not compact)},
+summ AS (SELECT {sql_summary_select()} FROM ledger_n GROUP BY customer_id),
+tops AS (SELECT customer_id, {sql_tops(not compact, False)} FROM ranked GROUP BY customer_id),
+wd AS (SELECT customer_id, weekday, count(*) AS c FROM ledger_n WHERE age_days <= 28 GROUP BY customer_id, weekday),
+wdr AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY c DESC, weekday NULLS FIRST) AS rk FROM wd),
+dp AS (SELECT customer_id, daypart, count(*) AS c FROM ledger_n WHERE age_days <= 28 GROUP BY customer_id, daypart),
+dpr AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY c DESC, daypart) AS rk FROM dp),
+ten AS (SELECT customer_id, {sql_age(sql_event_date('created_at'))} AS tenure_days FROM members)
+SELECT s.customer_id, {", ".join(summary_cols)}, ten.tenure_days, {", ".join(top_cols)},
+       coalesce(w.weekday, '{no_weekday}') AS top_weekday_d28,
+       coalesce(d.daypart, '{NO_DAYPART}') AS top_daypart_d28,
+       CAST(s.txn_count_d28 AS DOUBLE) / nullif(s.txn_count_life, 0) AS engagement_d28
+FROM summ s
+LEFT JOIN ten ON s.customer_id = ten.customer_id
+LEFT JOIN tops t ON s.customer_id IS NOT DISTINCT FROM t.customer_id
+LEFT JOIN wdr w ON s.customer_id IS NOT DISTINCT FROM w.customer_id AND w.rk = 1
+LEFT JOIN dpr d ON s.customer_id IS NOT DISTINCT FROM d.customer_id AND d.rk = 1"""
+
+
+USER_PROFILE_SQL = profile_sql()
+
+USER_PROFILE_COMPACT_SQL = profile_sql(compact=True)
+
+USER_PROFILE_ALL_CUSTOMERS_SQL = f"""WITH p AS ({USER_PROFILE_SQL})
+SELECT m.customer_id,
+  {", ".join(f"coalesce(p.txn_count_{n}, 0) AS txn_count_{n}" for n, _ in SQL_WINDOWS)},
+  p.recency_days,
+  CASE WHEN p.customer_id IS NULL THEN 0 ELSE p.points_balance END AS points_balance,
+  {", ".join(f"coalesce(p.credits_{n}, 0) AS credits_{n}" for n, _ in SQL_WINDOWS)},
+  {", ".join(f"coalesce(p.debits_{n}, 0) AS debits_{n}" for n, _ in SQL_WINDOWS)},
+  {sql_age(sql_event_date('m.created_at'))} AS tenure_days,
+  {", ".join(f"p.top_product_{n}, p.top_category_{n}" for n, _ in SQL_WINDOWS)},
+  coalesce(p.top_weekday_d28, '{NO_WEEKDAY_DEFAULT}') AS top_weekday_d28,
+  coalesce(p.top_daypart_d28, '{NO_DAYPART}') AS top_daypart_d28,
+  p.engagement_d28
+FROM members m LEFT JOIN p ON m.customer_id = p.customer_id"""
+
+PROFILE_WITH_PLATFORM_FLAGS_SQL = f"""WITH p AS ({USER_PROFILE_SQL})
+SELECT p.*, {", ".join(f"m.{c}" for c in FLAG_COLUMNS)}
+FROM p LEFT JOIN members m ON p.customer_id = m.customer_id"""
+
+PROFILE_VERSION_DIFF_SQL = f"""WITH c AS ({USER_PROFILE_COMPACT_SQL}), d AS ({USER_PROFILE_SQL}),
+pairs AS ({" UNION ALL ".join(
+    f"SELECT c.customer_id, '{n}' AS window_name, c.top_product_{n} AS compact_product, "
+    f"d.top_product_{n} AS default_product, d.top_category_{n} AS default_category "
+    f"FROM c JOIN d ON c.customer_id IS NOT DISTINCT FROM d.customer_id"
+    for n, _ in SQL_WINDOWS)})
+SELECT * FROM pairs WHERE compact_product IS DISTINCT FROM default_product"""
