@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ranking import argmax
 from ledgerlens.functions.timeframes import WINDOWS, AsOf, in_window
 from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.operators.ledger import SQL_WINDOWS, ledger_sql_ctes
+from ledgerlens.operators.ledger import SQL_AS_OF_DATE, SQL_AS_OF_FRACTION, SQL_WINDOWS, ledger_sql_ctes
 
 
 def _as_of(value) -> AsOf:
@@ -130,9 +130,10 @@ def top_products(usage: DataFrame, windows=WINDOWS) -> DataFrame:
 # --- DuckDB statements of what the product jobs return (used as test oracles) ---------
 
 
-def enriched_sql_ctes(visible_by: str | None = None) -> str:
+def enriched_sql_ctes(visible_by: str | None = None, as_of_date: str = SQL_AS_OF_DATE,
+                      fraction: str = SQL_AS_OF_FRACTION) -> str:
     """CTEs up to ``enriched``: the normalized ledger joined to distinct lines and products."""
-    return ledger_sql_ctes(visible_by) + """,
+    return ledger_sql_ctes(visible_by, as_of_date, fraction) + """,
 lines_d AS (
   SELECT line_id, txn_id, product_id, quantity, unit_value FROM (
     SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY txn_id) AS rl_ FROM txn_lines) WHERE rl_ = 1

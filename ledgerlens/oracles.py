@@ -6,7 +6,8 @@ views under their own names.
 """
 
 from ledgerlens.operators import habits, ledger, members, products, quality, reports
-from ledgerlens.plans import profile
+from ledgerlens.plans import history, profile
+from ledgerlens.streaming import ledger_stream
 
 ORACLE_SQL: dict[str, str] = {
     "normalized_transactions": ledger.NORMALIZED_TRANSACTIONS_SQL,
@@ -70,4 +71,13 @@ ORACLE_SQL: dict[str, str] = {
     "user_profile_all_customers": profile.USER_PROFILE_ALL_CUSTOMERS_SQL,
     "profile_with_platform_flags": profile.PROFILE_WITH_PLATFORM_FLAGS_SQL,
     "profile_version_diff": profile.PROFILE_VERSION_DIFF_SQL,
+    "profile_snapshot_table": history.PROFILE_SNAPSHOT_TABLE_SQL,
+    "profile_history_monthly": history.PROFILE_HISTORY_MONTHLY_SQL,
+    "profile_diff": history.PROFILE_DIFF_SQL,
+    "incremental_profile_refresh": history.INCREMENTAL_PROFILE_REFRESH_SQL,
+    "ledger_stream_ingest": ledger_stream.LEDGER_STREAM_INGEST_SQL,
+    "streaming_customer_balances": ledger_stream.STREAMING_CUSTOMER_BALANCES_SQL,
+    "streaming_daily_activity": ledger_stream.STREAMING_DAILY_ACTIVITY_SQL,
+    "streaming_profile_refresh": ledger_stream.STREAMING_PROFILE_REFRESH_SQL,
+    "streaming_member_changes": ledger_stream.STREAMING_MEMBER_CHANGES_SQL,
 }

@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.timeframes import WINDOWS, AsOf
 from ledgerlens.operators.ledger import (
     dedup_ledger,
+    ledger_sql_ctes,
+    sql_summary_select,
     engagement,
     signed_sum_exprs,
     with_event_time,
     with_time_fields,
 )
 from ledgerlens.operators.members import RECORD_COLUMNS, MEMBER_COLUMNS, dedup_changes
-from ledgerlens.plans.profile import profile_columns, user_profile
+from ledgerlens.plans.profile import profile_columns, profile_sql, user_profile
 from ledgerlens.plans.tables import read_table, write_table
 
 
@@ -327,3 +329,33 @@ def upsert_members(spark: SparkSession, members: DataFrame, changes: DataFrame,
     nxt = 1 if version is None else version + 1
     write_table(merged, f"{root}/v={nxt}")
     return visible_members(read_table(spark, f"{root}/v={nxt}"))
+
+
+# --- DuckDB statements of what the history jobs return (used as test oracles) ---------
+
+def _snapshot_sql(date_col: str, day: dt.date, visible: bool) -> str:
+    at = f"{day.isoformat()} 12:00:00"
+    body = profile_sql(visible_by=at if visible else None, as_of_date=f"DATE '{day.isoformat()}'")
+    return f"SELECT DATE '{day.isoformat()}' AS {date_col}, p.* FROM ({body}) p"
+
+
+PROFILE_SNAPSHOT_TABLE_SQL = " UNION ALL ".join(
+    _snapshot_sql("as_of_date", dt.date(2025, 12, d), False) for d in (30, 31)
+)
+
+PROFILE_HISTORY_MONTHLY_SQL = " UNION ALL ".join(
+    _snapshot_sql("snapshot_date", month_end(m).date, True) for m in _months("2024-06-01", "2025-12-01")
+)
+
+PROFILE_DIFF_SQL = f"""WITH a AS ({_snapshot_sql("snapshot_date", dt.date(2025, 11, 30), True)}),
+b AS ({_snapshot_sql("snapshot_date", dt.date(2025, 12, 31), True)})
+SELECT b.customer_id, a.snapshot_date IS NOT NULL AS in_a,
+  a.txn_count_d28 AS txn_count_d28_a, b.txn_count_d28 AS txn_count_d28_b,
+  a.top_product_d28 AS top_product_d28_a, b.top_product_d28 AS top_product_d28_b,
+  a.top_daypart_d28 AS top_daypart_d28_a, b.top_daypart_d28 AS top_daypart_d28_b,
+  a.snapshot_date IS NOT NULL AND a.top_product_d28 IS DISTINCT FROM b.top_product_d28 AS product_changed,
+  a.snapshot_date IS NOT NULL AND a.top_daypart_d28 IS DISTINCT FROM b.top_daypart_d28 AS daypart_changed
+FROM b LEFT JOIN a ON b.customer_id IS NOT DISTINCT FROM a.customer_id"""
+
+INCREMENTAL_PROFILE_REFRESH_SQL = f"""WITH {ledger_sql_ctes("2025-12-31 12:00:00")}
+SELECT {sql_summary_select()} FROM ledger_n GROUP BY customer_id"""

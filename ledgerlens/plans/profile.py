@@ -35,7 +35,7 @@ from ledgerlens.functions.timeframes import (
     AsOf,
     in_window,
 )
-from ledgerlens.operators.ledger import SQL_WINDOWS, engagement, sql_age, sql_event_date, sql_summary_select, summary_exprs
+from ledgerlens.operators.ledger import SQL_AS_OF_DATE, SQL_AS_OF_FRACTION, SQL_WINDOWS, engagement, sql_age, sql_event_date, sql_summary_select, summary_exprs
 from ledgerlens.operators.members import customer_tenure
 from ledgerlens.operators.products import (
     enrich_with_products,
@@ -240,8 +240,9 @@ def profile_diff(snapshot_a: DataFrame, snapshot_b: DataFrame) -> DataFrame:
 
 # --- DuckDB statements of what the profile jobs return (used as test oracles) ---------
 
-def profile_sql(compact: bool = False, visible_by: str | None = None) -> str:
-    """SQL of the profile at 2025-12-31 12:00:00, optionally over rows ingested by ``visible_by``.
+def profile_sql(compact: bool = False, visible_by: str | None = None, as_of_date: str = SQL_AS_OF_DATE,
+                fraction: str = SQL_AS_OF_FRACTION) -> str:
+    """SQL of the profile (by default at 2025-12-31 12:00:00), optionally over rows ingested by ``visible_by``.
 
     Built with ``row_number`` rankings and one join per ranked winner, as a
     check on the single-aggregate arg-max of the Spark plan.
@@ -258,14 +259,14 @@ def profile_sql(compact: bool = False, visible_by: str | None = None) -> str:
         [f"s.txn_count_{n}" for n in names] + ["s.recency_days", "s.points_balance"]
         + [f"s.credits_{n}" for n in names] + [f"s.debits_{n}" for n in names]
     )
-    return f"""WITH {enriched_sql_ctes(visible_by)}, {sql_ranked(keys, not compact)},
+    return f"""WITH {enriched_sql_ctes(visible_by, as_of_date, fraction)}, {sql_ranked(keys, not compact)},
 summ AS (SELECT {sql_summary_select()} FROM ledger_n GROUP BY customer_id),
 tops AS (SELECT customer_id, {sql_tops(not compact, False)} FROM ranked GROUP BY customer_id),
 wd AS (SELECT customer_id, weekday, count(*) AS c FROM ledger_n WHERE age_days <= 28 GROUP BY customer_id, weekday),
 wdr AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY c DESC, weekday NULLS FIRST) AS rk FROM wd),
 dp AS (SELECT customer_id, daypart, count(*) AS c FROM ledger_n WHERE age_days <= 28 GROUP BY customer_id, daypart),
 dpr AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY c DESC, daypart) AS rk FROM dp),
-ten AS (SELECT customer_id, {sql_age(sql_event_date('created_at'))} AS tenure_days FROM members)
+ten AS (SELECT customer_id, {sql_age(sql_event_date('created_at'), as_of_date, fraction)} AS tenure_days FROM members)
 SELECT s.customer_id, {", ".join(summary_cols)}, ten.tenure_days, {", ".join(top_cols)},
        coalesce(w.weekday, '{no_weekday}') AS top_weekday_d28,
        coalesce(d.daypart, '{NO_DAYPART}') AS top_daypart_d28,
