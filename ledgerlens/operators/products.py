@@ -42,21 +42,38 @@ def catalogue(products: DataFrame) -> DataFrame:
     )
 
 
+def distinct_lines_by_txn(lines: DataFrame) -> DataFrame:
+    """Distinct lines, hash-partitioned by ``txn_id``, with ``line_rank`` within their transaction.
+
+    One shuffle on ``txn_id`` serves the copy removal (copies share their
+    ``txn_id``, so they meet in one partition), the per-transaction line
+    rank and the join with the ledger.
+    """
+    slim = lines.select("txn_id", "line_id", "product_id", "quantity").repartition("txn_id")
+    copies = Window.partitionBy("txn_id", "line_id").orderBy("line_id")
+    distinct = slim.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+    order = Window.partitionBy("txn_id").orderBy("line_id")
+    return distinct.withColumn("line_rank", F.row_number().over(order))
+
+
 def enrich_with_products(ledger: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per ledger transaction line, keeping lineless transactions.
 
-    ``ledger`` is the normalized ledger; ``lines`` the raw lines (deduplicated
-    here on ``line_id``). Lines of transactions absent from the ledger drop out.
+    ``ledger`` is the normalized ledger; ``lines`` the raw lines (copies are
+    removed here). Lines of transactions absent from the ledger drop out.
     Product ids match exactly: '' and NULL never match. Besides the product
-    columns the result carries ``quantity`` and the ``product_matched`` flag.
+    columns the result carries ``quantity``, the ``product_matched`` flag and
+    ``txn_primary``, true on exactly one row per transaction, so per-
+    transaction measures can be taken from the line-level rows.
     """
-    slim_lines = dedup_lines(lines).select("txn_id", "line_id", "product_id", "quantity")
-    tx = ledger.select("txn_id", "customer_id", "points", "event_date", "age_days")
-    joined = tx.join(slim_lines, "txn_id", "left")
+    tx = ledger.select("txn_id", "customer_id", "points", "event_date", "age_days", "weekday", "daypart")
+    joined = tx.join(distinct_lines_by_txn(lines), "txn_id", "left")
     return joined.join(catalogue(products), "product_id", "left").select(
         "txn_id", "customer_id", "points", "event_date", "age_days",
         "line_id", "product_id", "product_name", "product_category", "quantity",
         F.coalesce(F.col("product_matched"), F.lit(False)).alias("product_matched"),
+        F.coalesce(F.col("line_rank") == 1, F.lit(True)).alias("txn_primary"),
+        "weekday", "daypart",
     )
 
 

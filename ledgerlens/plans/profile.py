@@ -2,18 +2,19 @@
 
 Plan shape, per profile:
 
-1. The raw ledger is deduplicated with one shuffle on ``txn_id``.
-2. One ``groupBy(customer_id)`` computes every count, recency, balance,
-   credit and debit window *and* the 28-day weekday and daypart counters as
-   conditional aggregates. The busiest weekday and daypart are then picked
-   per row with ``least`` over ordered structs, with no second aggregate or
-   join.
-3. The ledger is joined to its lines (shuffle on ``txn_id``) and to the
-   broadcast catalogue, aggregated per (customer, product) and reduced to
-   each window's winner with one ordered-struct aggregate.
-4. The measures, the winners and the member tenure are joined on
-   ``customer_id``; every join input has one row per customer, so no join
-   sees a hot customer's raw rows.
+1. The raw ledger is deduplicated with one shuffle on ``txn_id``; the
+   lines are shuffled once on ``txn_id`` too, and the two are joined there,
+   with the catalogue broadcast. One row per transaction is marked primary.
+2. One ``groupBy(customer_id, product)`` (map-side combined) computes the
+   product uses per window and, from the primary rows only, partial counts,
+   recency, balance, credits, debits and the 28-day weekday and daypart
+   counters.
+3. One ``groupBy(customer_id)`` over those small groups adds the partials up
+   and picks each window's product winner as an ordered-struct minimum; the
+   busiest weekday and daypart are picked per row with ``least`` over
+   ordered structs. The NULL customer is simply one more group.
+4. The member tenure is joined on ``customer_id``; that join sees one row
+   per customer, never a hot customer's raw rows.
 
 Two variants exist. The default ranks products by name and category and
 reports the winner's category; the compact variant merges same-named
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ranking import argmax_present
+from ledgerlens.functions.ranking import argmax, argmax_present
 from ledgerlens.functions.timeframes import (
     DAYPART_AFTERNOON,
     DAYPART_EVENING,
@@ -35,11 +36,12 @@ from ledgerlens.functions.timeframes import (
     AsOf,
     in_window,
 )
-from ledgerlens.operators.ledger import SQL_AS_OF_DATE, SQL_AS_OF_FRACTION, SQL_WINDOWS, engagement, sql_age, sql_event_date, sql_summary_select, summary_exprs
+from ledgerlens.operators.ledger import SQL_AS_OF_DATE, SQL_AS_OF_FRACTION, SQL_WINDOWS, engagement, sql_age, sql_event_date, sql_summary_select
 from ledgerlens.operators.members import customer_tenure
 from ledgerlens.operators.products import (
     enrich_with_products,
     enriched_sql_ctes,
+    usage_exprs,
     sql_ranked,
     sql_tops,
     product_category_usage,
@@ -62,8 +64,8 @@ def _as_of(value) -> AsOf:
     return value if isinstance(value, AsOf) else AsOf.parse(value)
 
 
-def _habit_counters(as_of: AsOf) -> list[Column]:
-    d28 = in_window(F.col("event_date"), as_of, 28) & F.col("event_date").isNotNull()
+def _habit_counters(as_of: AsOf, primary: Column) -> list[Column]:
+    d28 = in_window(F.col("event_date"), as_of, 28) & F.col("event_date").isNotNull() & primary
     out = []
     for i, wd in enumerate(_WEEKDAYS):
         same = F.col("weekday").isNull() if wd is None else (F.col("weekday") == F.lit(wd))
@@ -73,22 +75,57 @@ def _habit_counters(as_of: AsOf) -> list[Column]:
     return out
 
 
-def customer_measures(ledger: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
-    """Ledger measures plus the busiest 28-day weekday and daypart, in one aggregate.
+def _partial_measures(as_of: AsOf, windows, primary: Column) -> list[Column]:
+    """Per-transaction measures over primary rows, to be added up per customer."""
+    p = F.col("points")
+    out = [
+        F.count(F.when(primary & in_window(F.col("event_date"), as_of, days), F.lit(1))).alias(f"_n_{name}")
+        for name, days in windows
+    ]
+    out.append(F.min(F.when(primary, F.col("age_days"))).alias("_recency"))
+    out.append(F.sum(F.when(primary, p)).alias("_balance"))
+    for prefix, sign in (("credits", p > 0), ("debits", p < 0)):
+        out += [
+            F.sum(F.when(primary & sign & in_window(F.col("event_date"), as_of, days), p).otherwise(F.lit(0)))
+            .alias(f"_{prefix}_{name}")
+            for name, days in windows
+        ]
+    return out + _habit_counters(as_of, primary)
+
+
+def profile_core(ledger: DataFrame, lines: DataFrame, products: DataFrame, as_of,
+                 compact: bool = False, windows=WINDOWS) -> DataFrame:
+    """Measures and product winners per ledger customer, before tenure is attached.
 
-    ``top_weekday`` and ``top_daypart`` are NULL when the customer has no
-    dated row in the window (``top_weekday`` is also NULL when the unreadable
-    time group wins).
+    ``ledger`` is the normalized ledger. ``top_weekday`` and ``top_daypart``
+    are NULL when the customer has no dated row in the last 28 days
+    (``top_weekday`` is also NULL when the unreadable-time group wins).
     """
     as_of = _as_of(as_of)
-    agg = ledger.groupBy("customer_id").agg(*summary_exprs(as_of, windows), *_habit_counters(as_of))
+    enriched = enrich_with_products(ledger, lines, products)
+    keys = ["customer_id", "product_name"] + ([] if compact else ["product_category"])
+    primary = F.col("txn_primary")
+    groups = enriched.groupBy(*keys).agg(*usage_exprs(as_of, windows), *_partial_measures(as_of, windows, primary))
+    names = [n for n, _ in windows]
+    tie = [F.col("product_name")] + ([] if compact else [F.col("product_category")])
+    aggs = [F.sum(f"_n_{n}").cast("bigint").alias(f"txn_count_{n}") for n in names]
+    aggs += [F.min("_recency").alias("recency_days"), F.sum("_balance").cast("bigint").alias("points_balance")]
+    aggs += [F.sum(f"_credits_{n}").cast("bigint").alias(f"credits_{n}") for n in names]
+    aggs += [F.sum(f"_debits_{n}").cast("bigint").alias(f"debits_{n}") for n in names]
+    aggs += [F.sum(f"_wd{i}").alias(f"_wd{i}") for i in range(len(_WEEKDAYS))]
+    aggs += [F.sum(f"_dp{i}").alias(f"_dp{i}") for i in range(len(_DAYPARTS))]
+    aggs += [argmax(F.col(f"uses_{n}"), *tie).alias(f"_best_{n}") for n in names]
+    per_customer = groups.groupBy("customer_id").agg(*aggs)
     wd = [(F.col(f"_wd{i}"), F.lit(label).cast("string")) for i, label in enumerate(_WEEKDAYS)]
     dp = [(F.col(f"_dp{i}"), F.lit(label)) for i, label in enumerate(_DAYPARTS)]
-    keep = [c for c in agg.columns if not c.startswith("_")]
-    return agg.select(
-        *keep,
-        argmax_present(wd).alias("top_weekday"),
-        argmax_present(dp).alias("top_daypart"),
+    tops = []
+    for n in names:
+        tops.append(F.col(f"_best_{n}").getField("k0").alias(f"top_product_{n}"))
+        if not compact:
+            tops.append(F.col(f"_best_{n}").getField("k1").alias(f"top_category_{n}"))
+    keep = [c for c in per_customer.columns if not c.startswith("_")]
+    return per_customer.select(
+        *keep, *tops, argmax_present(wd).alias("top_weekday"), argmax_present(dp).alias("top_daypart")
     )
 
 
@@ -119,25 +156,6 @@ def profile_columns(windows=WINDOWS, with_category: bool = True) -> list[str]:
     ]
 
 
-def profile_core(ledger: DataFrame, lines: DataFrame, products: DataFrame, as_of,
-                 compact: bool = False, windows=WINDOWS) -> DataFrame:
-    """Measures and product winners per ledger customer, before tenure is attached.
-
-    ``ledger`` is the normalized ledger. The NULL customer forms one row and
-    keeps its own product winners (the join is null-safe).
-    """
-    as_of = _as_of(as_of)
-    measures = customer_measures(ledger, as_of, windows)
-    enriched = enrich_with_products(ledger, lines, products)
-    if compact:
-        tops = top_products(product_usage(enriched, as_of, windows), windows)
-    else:
-        tops = top_product_categories(product_category_usage(enriched, as_of, windows), windows)
-    tops = tops.withColumnRenamed("customer_id", "_tops_id")
-    joined = measures.join(tops, measures["customer_id"].eqNullSafe(tops["_tops_id"]), "left")
-    return joined.drop("_tops_id")
-
-
 def _finish(core: DataFrame, compact: bool, windows) -> DataFrame:
     no_weekday = NO_WEEKDAY_COMPACT if compact else NO_WEEKDAY_DEFAULT
     out = core.withColumn("top_weekday_d28", F.coalesce(F.col("top_weekday"), F.lit(no_weekday)))
