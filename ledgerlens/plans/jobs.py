@@ -344,7 +344,8 @@ def monthly_active_customers_job(spark: SparkSession, base_dir: str, as_of=REPOR
 def customer_daily_rollup_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Per customer and day rollup, written partitioned by event date."""
     path = table_location(spark, base_dir, "customer_daily_rollup")
-    write_table(reports.customer_daily_rollup(_ledger(spark, base_dir, as_of)), path, partition_by=["event_date"])
+    write_table(reports.customer_daily_rollup(_ledger(spark, base_dir, as_of)), path, partition_by=["event_date"],
+                cluster=True)
     return read_table(spark, path).select(
         "customer_id", "event_date", "txn_count", "credits", "debits", "points_sum"
     )

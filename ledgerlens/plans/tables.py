@@ -13,6 +13,7 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import work_dir
 
@@ -29,8 +30,18 @@ def table_location(spark: SparkSession, base_dir: str, table: str) -> str:
     return f"{work_dir(spark)}/ledgerlens/{dataset_key(base_dir)}/{table}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; partitioned tables replace only the partitions written."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = False) -> None:
+    """Write ``df`` as Parquet; partitioned tables replace only the partitions written.
+
+    With ``cluster`` the rows are first range-partitioned on the partition
+    columns plus a hash of the whole row, so each task writes a contiguous run
+    of partition values (a few files per value instead of one per task and
+    value), while a large value is still split over several tasks. The hash
+    is deterministic, so a retried task writes the same rows.
+    """
+    if partition_by and cluster:
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

@@ -47,7 +47,7 @@ def ingest_ledger(spark: SparkSession, raw: DataFrame, clean_path: str, quaranti
     staged_path = f"{quarantine_path}_staged"
     write_table(split, staged_path)
     staged = read_table(spark, staged_path)
-    write_table(accepted_rows(staged), clean_path, partition_by=["event_date"])
+    write_table(accepted_rows(staged), clean_path, partition_by=["event_date"], cluster=True)
     write_table(rejected_rows(staged), quarantine_path)
     clean = read_table(spark, clean_path).select(*LEDGER_COLUMNS, "event_ts", "event_date")
     return clean, read_table(spark, quarantine_path)

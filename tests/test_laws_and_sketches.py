@@ -97,3 +97,47 @@ def test_rfm_scores_against_brute_force(spark, norm_ledger):
         g = got[r["customer_id"]]
         assert (g["r_score"], g["f_score"], g["m_score"]) == (rr, f, m)
         assert g["rfm"] == f"{rr}{f}{m}"
+
+
+def test_approx_product_reach_within_ten_percent(spark, sf001):
+    from ledgerlens.operators.products import enrich_with_products
+    from ledgerlens.sources.readers import load_products, load_txn_lines
+
+    tx = L.normalize_transactions(load_points_txn(spark, sf001), AS_OF)
+    enriched = enrich_with_products(tx, load_txn_lines(spark, sf001), load_products(spark, sf001))
+    approx = {r["product_name"]: r for r in reports.approx_product_reach(enriched).collect()}
+    exact = enriched.where("product_matched AND customer_id IS NOT NULL").groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("customer_id").alias("d")).collect()
+    assert len(exact) == len(approx)
+    for r in exact:
+        a = approx[r["product_name"]]
+        assert a["line_rows"] == r["n"] and abs(a["approx_customers"] - r["d"]) <= 0.1 * r["d"]
+
+
+def test_result_does_not_depend_on_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    a = jobs.user_profile_job(spark, sf001).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        b = jobs.user_profile_job(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_csv_sources_give_the_same_profile(spark, sf0001, tmp_path):
+    from ledgerlens.plans.profile import user_profile
+    from ledgerlens.sources.readers import read_source
+
+    names = ("points_txn", "txn_lines", "members", "products")
+    for name in names:
+        read_source(spark, sf0001, name).write.option("header", "true").csv(str(tmp_path / f"{name}.csv"))
+
+    def profile(folder, fmt):
+        t = {n: read_source(spark, folder, n, fmt) for n in names}
+        return user_profile(L.normalize_transactions(t["points_txn"], AS_OF), t["txn_lines"], t["products"],
+                            t["members"], AS_OF).collect()
+
+    parquet = profile(sf0001, "parquet")
+    csv = profile(str(tmp_path), "csv")
+    assert sorted(map(tuple, parquet), key=repr) == sorted(map(tuple, csv), key=repr)
