@@ -167,6 +167,25 @@ def recently_active_customers(ledger: DataFrame, as_of: str | AsOf, days: int =
     )
 
 
+def dormant_customers(ledger: DataFrame, as_of: str | AsOf, days: int = 28) -> DataFrame:
+    """Customers with dated activity but none in the trailing window: a churn watch-list.
+
+    One row per non-NULL customer whose latest dated row is older than the
+    window, with that date, the days since it, lifetime rows and balance.
+    """
+    as_of = _as_of(as_of)
+    per_customer = ledger.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("event_date").alias("last_event_date"),
+        recency_expr(),
+        F.count(F.lit(1)).alias("txn_count_life"),
+        F.count(F.when(in_window(F.col("event_date"), as_of, days), F.lit(1))).alias("_recent"),
+        balance_expr(),
+    )
+    return per_customer.where((F.col("_recent") == 0) & F.col("last_event_date").isNotNull()).select(
+        "customer_id", "last_event_date", "recency_days", "txn_count_life", "points_balance"
+    )
+
+
 # --- DuckDB statements of what the ledger jobs return (used as test oracles) ----------
 # They restate the rules above in SQL over the raw ``points_txn`` view, with
 # window membership written as ``age_days <= N`` and the report clock fixed
@@ -292,3 +311,9 @@ FROM ledger_n GROUP BY customer_id"""
 
 RECENTLY_ACTIVE_CUSTOMERS_SQL = f"""WITH {ledger_sql_ctes()}
 SELECT customer_id, count(*) AS txn_count FROM ledger_n WHERE age_days <= 28 GROUP BY customer_id"""
+
+DORMANT_CUSTOMERS_SQL = f"""WITH {ledger_sql_ctes()}
+SELECT customer_id, max(event_date) AS last_event_date, min(age_days) AS recency_days, count(*) AS txn_count_life,
+       CAST(sum(points) AS BIGINT) AS points_balance
+FROM ledger_n WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING count(CASE WHEN age_days <= 28 THEN 1 END) = 0 AND max(event_date) IS NOT NULL"""

@@ -20,6 +20,7 @@ ORACLE_SQL: dict[str, str] = {
     "transaction_summary": ledger.TRANSACTION_SUMMARY_SQL,
     "engagement_ratio": ledger.ENGAGEMENT_RATIO_SQL,
     "recently_active_customers": ledger.RECENTLY_ACTIVE_CUSTOMERS_SQL,
+    "dormant_customers": ledger.DORMANT_CUSTOMERS_SQL,
     "enriched_lines": products.ENRICHED_LINES_SQL,
     "product_usage": products.PRODUCT_USAGE_SQL,
     "product_category_usage": products.PRODUCT_CATEGORY_USAGE_SQL,

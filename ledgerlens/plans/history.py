@@ -152,7 +152,9 @@ def backfill_monthly_profiles(spark: SparkSession, raw, lines, products, members
     if not todo:
         return []
     dedup_path = f"{path}/_dedup_ledger"
-    write_table(dedup_ledger(raw), dedup_path)
+    # Sorted by arrival inside each file, so each month's ingested_at bound
+    # skips the row groups that arrived later.
+    write_table(dedup_ledger(raw).sortWithinPartitions("ingested_at"), dedup_path)
     deduped = read_table(spark, dedup_path)
     built = []
     for m in todo:

@@ -120,6 +120,11 @@ def engagement_ratio_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF)
     return ledger.engagement_ratio(_ledger(spark, base_dir, as_of), as_of)
 
 
+def dormant_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Customers with past activity but none in the last 28 days."""
+    return ledger.dormant_customers(_ledger(spark, base_dir, as_of), as_of)
+
+
 def recently_active_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     return ledger.recently_active_customers(_ledger(spark, base_dir, as_of), as_of)
 
