@@ -81,6 +81,25 @@ class AsOf:
         return F.lit(self.instant.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+@dataclass(frozen=True)
+class SnapshotClock:
+    """A report clock read from a date column, at a fixed time of day.
+
+    Lets one aggregate compute profiles for many report dates at once: each
+    row carries the date of the snapshot it counts towards.
+    """
+
+    date_col: str = "snapshot_date"
+    day_fraction: float = 0.5
+
+    def date_lit(self) -> Column:
+        return F.col(self.date_col)
+
+    def window_start_col(self, days: int) -> Column:
+        back = days - 1 if self.day_fraction > 0 else days
+        return F.date_sub(F.col(self.date_col), back)
+
+
 def parse_event_date(text: Column) -> Column:
     """Strict ``YYYY-MM-DD`` date from the first 10 characters, else NULL."""
     head = F.substring(text, 1, 10)
@@ -109,12 +128,12 @@ def parse_event_ts(text: Column) -> Column:
     )
 
 
-def age_days(event_date: Column, as_of: AsOf) -> Column:
+def age_days(event_date: Column, as_of: "AsOf | SnapshotClock") -> Column:
     """Fractional days from the midnight of ``event_date`` to ``as_of``."""
     return F.datediff(as_of.date_lit(), event_date).cast("double") + F.lit(as_of.day_fraction)
 
 
-def in_window(event_date: Column, as_of: AsOf, days: int | None) -> Column:
+def in_window(event_date: Column, as_of: "AsOf | SnapshotClock", days: int | None) -> Column:
     """True when a row dated ``event_date`` lies in the trailing window of ``days``.
 
     ``None`` is the lifetime window and holds every row. Future dates are in
@@ -122,6 +141,8 @@ def in_window(event_date: Column, as_of: AsOf, days: int | None) -> Column:
     """
     if days is None:
         return F.lit(True)
+    if isinstance(as_of, SnapshotClock):
+        return event_date >= as_of.window_start_col(days)
     return event_date >= F.lit(as_of.window_start(days))
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ranking import argmax
-from ledgerlens.functions.timeframes import WINDOWS, AsOf, in_window
+from ledgerlens.functions.timeframes import WINDOWS, AsOf, SnapshotClock, in_window
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.ledger import SQL_AS_OF_DATE, SQL_AS_OF_FRACTION, SQL_WINDOWS, ledger_sql_ctes
 
 
-def _as_of(value) -> AsOf:
-    return value if isinstance(value, AsOf) else AsOf.parse(value)
+def _as_of(value):
+    return value if isinstance(value, (AsOf, SnapshotClock)) else AsOf.parse(value)
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
@@ -66,14 +66,15 @@ def enrich_with_products(ledger: DataFrame, lines: DataFrame, products: DataFram
     ``txn_primary``, true on exactly one row per transaction, so per-
     transaction measures can be taken from the line-level rows.
     """
-    tx = ledger.select("txn_id", "customer_id", "points", "event_date", "age_days", "weekday", "daypart")
+    extra = [c for c in ("age_days", "ingested_at") if c in ledger.columns]
+    tx = ledger.select("txn_id", "customer_id", "points", "event_date", "weekday", "daypart", *extra)
     joined = tx.join(distinct_lines_by_txn(lines), "txn_id", "left")
     return joined.join(catalogue(products), "product_id", "left").select(
-        "txn_id", "customer_id", "points", "event_date", "age_days",
+        "txn_id", "customer_id", "points", "event_date", *[c for c in extra if c == "age_days"],
         "line_id", "product_id", "product_name", "product_category", "quantity",
         F.coalesce(F.col("product_matched"), F.lit(False)).alias("product_matched"),
         F.coalesce(F.col("line_rank") == 1, F.lit(True)).alias("txn_primary"),
-        "weekday", "daypart",
+        "weekday", "daypart", *[c for c in extra if c == "ingested_at"],
     )
 
 

@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.timeframes import WINDOWS, AsOf
+from ledgerlens.functions.timeframes import WINDOWS, AsOf, SnapshotClock, age_days, daypart_of, parse_event_date, weekday_of
 from ledgerlens.operators.ledger import (
     dedup_ledger,
     ledger_sql_ctes,
@@ -34,7 +34,8 @@ from ledgerlens.operators.ledger import (
     with_time_fields,
 )
 from ledgerlens.operators.members import RECORD_COLUMNS, MEMBER_COLUMNS, dedup_changes
-from ledgerlens.plans.profile import profile_columns, profile_sql, user_profile
+from ledgerlens.operators.products import enrich_with_products
+from ledgerlens.plans.profile import finish_profile, profile_columns, profile_from_enriched, profile_sql, user_profile
 from ledgerlens.plans.tables import read_table, write_table
 
 
@@ -137,37 +138,74 @@ def finished_snapshots(spark: SparkSession, path: str) -> set[str]:
     return {str(r[0]) for r in read_table(spark, manifest).select("snapshot_date").distinct().collect()}
 
 
+def month_end_profiles(deduped: DataFrame, lines: DataFrame, products: DataFrame, members: DataFrame,
+                       months: list[dt.date]) -> DataFrame:
+    """Month-end profiles of ``months`` in one pass, tagged with ``snapshot_date``.
+
+    ``deduped`` is the ledger deduplicated over the whole table. It is parsed
+    and joined to its lines once; each enriched row is then tagged with every
+    month end it had arrived by, and the profile aggregates group by
+    (snapshot, customer), reading each snapshot's clock from its date. A row
+    counts towards at most ``len(months)`` snapshots, and partial aggregation
+    runs before any shuffle, so no snapshot or customer lands whole in one task.
+    """
+    clock = SnapshotClock("snapshot_date", 0.5)
+    ledger = with_event_time(deduped)
+    ledger = (
+        ledger.withColumn("hour", F.hour("event_ts"))
+        .withColumn("weekday", weekday_of(F.col("event_ts")))
+        .withColumn("daypart", daypart_of(F.col("hour")))
+    )
+    enriched = enrich_with_products(ledger, lines, products)
+    ends = [month_end(m) for m in months]
+    snaps = F.array(*[F.struct(F.lit(e.date).alias("d"), e.ts_lit().alias("t")) for e in ends])
+    visible = F.filter(snaps, lambda snap: F.col("ingested_at") <= snap["t"])
+    tagged = (
+        enriched.withColumn("_snap", F.explode(visible))
+        .withColumn("snapshot_date", F.col("_snap.d"))
+        .drop("_snap")
+        .withColumn("age_days", age_days(F.col("event_date"), clock))
+    )
+    core = profile_from_enriched(tagged, clock, by=("snapshot_date",))
+    registered = members.select("customer_id", parse_event_date(F.col("created_at")).alias("_registered"))
+    with_tenure = core.join(registered, "customer_id", "left").withColumn(
+        "tenure_days", age_days(F.col("_registered"), clock)
+    )
+    return finish_profile(with_tenure, keep=("snapshot_date",))
+
+
 def backfill_monthly_profiles(spark: SparkSession, raw, lines, products, members, first_month: str,
                               last_month: str, path: str) -> list[str]:
     """Build the month-end profile of every month not yet finished; return the months built.
 
-    The ledger is deduplicated once into a staging table; each month then
-    reads it with a pushed-down ``ingested_at`` bound. A month is finished
-    once its partition is written and recorded in the manifest, so a rerun
-    after a stop builds only the missing months and never rewrites a
-    finished one.
+    The ledger is deduplicated once into a staging table sorted by arrival.
+    All missing months are then computed in one pass and staged; each staged
+    month is counted, its partition replaced, read back and checked, and
+    only then recorded in the manifest. A rerun after a stop builds only the
+    months missing from the manifest and never rewrites a finished one.
     """
     done = finished_snapshots(spark, path)
     todo = [m for m in _months(first_month, last_month) if month_end(m).date.isoformat() not in done]
     if not todo:
         return []
     dedup_path = f"{path}/_dedup_ledger"
-    # Sorted by arrival inside each file, so each month's ingested_at bound
-    # skips the row groups that arrived later.
+    # Sorted by arrival inside each file, so ingested_at bounds skip row groups.
     write_table(dedup_ledger(raw).sortWithinPartitions("ingested_at"), dedup_path)
     deduped = read_table(spark, dedup_path)
-    built = []
-    for m in todo:
-        as_of = month_end(m)
-        visible = deduped.where(F.col("ingested_at") <= as_of.ts_lit())
-        ledger = with_time_fields(with_event_time(visible), as_of)
-        snap = user_profile(ledger, lines, products, members, as_of)
-        rows = _write_snapshot(spark, snap, path, "snapshot_date", as_of.date)
-        mark = spark.createDataFrame(
-            [(as_of.date, rows)], "snapshot_date date, rows bigint"
-        )
-        mark.write.mode("append").parquet(f"{path}/_manifest")
-        built.append(as_of.date.isoformat())
+    days = [month_end(m).date for m in todo]
+    staging = f"{path}/_staging/backfill={days[0].isoformat()}_{days[-1].isoformat()}"
+    snaps = month_end_profiles(deduped, lines, products, members, todo)
+    write_table(snaps, staging, partition_by=["snapshot_date"])
+    staged = read_table(spark, staging)
+    expected = {str(r[0]): r[1] for r in staged.groupBy("snapshot_date").count().collect()}
+    write_table(staged, path, partition_by=["snapshot_date"])
+    back = read_table(spark, path).where(F.col("snapshot_date").isin([d.isoformat() for d in days]))
+    got = {str(r[0]): r[1] for r in back.groupBy("snapshot_date").count().collect()}
+    if got != expected:
+        raise RuntimeError(f"backfill read back {got}, expected {expected}")
+    built = [d.isoformat() for d in days]
+    marks = spark.createDataFrame([(d, got.get(d.isoformat(), 0)) for d in days], "snapshot_date date, rows bigint")
+    marks.write.mode("append").parquet(f"{path}/_manifest")
     return built
 
 

@@ -412,10 +412,17 @@ def profile_history_monthly_job(spark: SparkSession, base_dir: str, first_month:
 def profile_diff_job(spark: SparkSession, base_dir: str, month_a: str = "2025-11-01",
                      month_b: str = REPORT_LAST_MONTH) -> DataFrame:
     """Changes in 28-day activity and habits between two month-end snapshots."""
-    raw, lines, prods, mem = (load_points_txn(spark, base_dir), load_txn_lines(spark, base_dir),
-                              load_products(spark, base_dir), load_members(spark, base_dir))
-    snap_a = history.month_end_profile(raw, lines, prods, mem, month_a)
-    snap_b = history.month_end_profile(raw, lines, prods, mem, month_b)
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    first_a, first_b = dt.date.fromisoformat(month_a), dt.date.fromisoformat(month_b)
+    both = history.month_end_profiles(
+        ledger.dedup_ledger(load_points_txn(spark, base_dir)), load_txn_lines(spark, base_dir),
+        load_products(spark, base_dir), load_members(spark, base_dir), [first_a, first_b],
+    )
+    snap_a = both.where(F.col("snapshot_date") == F.lit(history.month_end(first_a).date))
+    snap_b = both.where(F.col("snapshot_date") == F.lit(history.month_end(first_b).date))
     return profile.profile_diff(snap_a, snap_b)
 
 

@@ -34,6 +34,7 @@ from ledgerlens.functions.timeframes import (
     DAYPART_NIGHT,
     WINDOWS,
     AsOf,
+    SnapshotClock,
     in_window,
 )
 from ledgerlens.operators.ledger import SQL_AS_OF_DATE, SQL_AS_OF_FRACTION, SQL_WINDOWS, engagement, sql_age, sql_event_date, sql_summary_select
@@ -60,8 +61,8 @@ _WEEKDAYS = (None, "0", "1", "2", "3", "4", "5", "6")
 _DAYPARTS = (DAYPART_NIGHT, DAYPART_MORNING, DAYPART_EVENING, DAYPART_AFTERNOON)
 
 
-def _as_of(value) -> AsOf:
-    return value if isinstance(value, AsOf) else AsOf.parse(value)
+def _as_of(value):
+    return value if isinstance(value, (AsOf, SnapshotClock)) else AsOf.parse(value)
 
 
 def _habit_counters(as_of: AsOf, primary: Column) -> list[Column]:
@@ -102,8 +103,17 @@ def profile_core(ledger: DataFrame, lines: DataFrame, products: DataFrame, as_of
     (``top_weekday`` is also NULL when the unreadable-time group wins).
     """
     as_of = _as_of(as_of)
-    enriched = enrich_with_products(ledger, lines, products)
-    keys = ["customer_id", "product_name"] + ([] if compact else ["product_category"])
+    return profile_from_enriched(enrich_with_products(ledger, lines, products), as_of, compact, windows)
+
+
+def profile_from_enriched(enriched: DataFrame, as_of, compact: bool = False, windows=WINDOWS,
+                          by: tuple[str, ...] = ()) -> DataFrame:
+    """The two profile aggregates over enriched rows; ``by`` adds leading group keys.
+
+    With a :class:`SnapshotClock` and ``by=("snapshot_date",)`` one pass
+    yields the profile of every snapshot date the rows are tagged with.
+    """
+    keys = [*by, "customer_id", "product_name"] + ([] if compact else ["product_category"])
     primary = F.col("txn_primary")
     groups = enriched.groupBy(*keys).agg(*usage_exprs(as_of, windows), *_partial_measures(as_of, windows, primary))
     names = [n for n, _ in windows]
@@ -115,7 +125,7 @@ def profile_core(ledger: DataFrame, lines: DataFrame, products: DataFrame, as_of
     aggs += [F.sum(f"_wd{i}").alias(f"_wd{i}") for i in range(len(_WEEKDAYS))]
     aggs += [F.sum(f"_dp{i}").alias(f"_dp{i}") for i in range(len(_DAYPARTS))]
     aggs += [argmax(F.col(f"uses_{n}"), *tie).alias(f"_best_{n}") for n in names]
-    per_customer = groups.groupBy("customer_id").agg(*aggs)
+    per_customer = groups.groupBy(*by, "customer_id").agg(*aggs)
     wd = [(F.col(f"_wd{i}"), F.lit(label).cast("string")) for i, label in enumerate(_WEEKDAYS)]
     dp = [(F.col(f"_dp{i}"), F.lit(label)) for i, label in enumerate(_DAYPARTS)]
     tops = []
@@ -156,12 +166,17 @@ def profile_columns(windows=WINDOWS, with_category: bool = True) -> list[str]:
     ]
 
 
-def _finish(core: DataFrame, compact: bool, windows) -> DataFrame:
+def finish_profile(core: DataFrame, compact: bool = False, windows=WINDOWS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Default labels and engagement on a core profile with tenure, in output column order."""
+    return _finish(core, compact, windows, keep)
+
+
+def _finish(core: DataFrame, compact: bool, windows, keep: tuple[str, ...] = ()) -> DataFrame:
     no_weekday = NO_WEEKDAY_COMPACT if compact else NO_WEEKDAY_DEFAULT
     out = core.withColumn("top_weekday_d28", F.coalesce(F.col("top_weekday"), F.lit(no_weekday)))
     out = out.withColumn("top_daypart_d28", F.coalesce(F.col("top_daypart"), F.lit(NO_DAYPART)))
     out = out.withColumn("engagement_d28", engagement(F.col("txn_count_d28"), F.col("txn_count_life")))
-    return out.select(*profile_columns(windows, with_category=not compact))
+    return out.select(*keep, *profile_columns(windows, with_category=not compact))
 
 
 def user_profile(ledger: DataFrame, lines: DataFrame, products: DataFrame, members: DataFrame, as_of,
