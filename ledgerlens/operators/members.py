@@ -91,13 +91,17 @@ def apply_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def member_history(members: DataFrame, changes: DataFrame) -> DataFrame:
-    """Versioned member history (type-2): one row per member version.
+    """Versioned member history (type 2): one row per member version.
 
     The member row is version 1 with an open start; each distinct change
     starts a new version in order of ``changed_at`` then ``change_id``.
-    Versions of one member are ordered by a window on that member; the
-    number of versions per member is the number of its changes, which is
-    small next to the ledger.
+
+    Versions are numbered without sorting any member's whole history in one
+    task: they are bucketed by (member, day of change); a per-member window
+    over the buckets (one row per active day) gives each bucket its version
+    offset and the start of the next bucket, and a window inside each bucket
+    numbers its versions. A member with a third of all changes is spread over
+    as many tasks as it has active days.
     """
     base = members.select(
         "customer_id",
@@ -106,6 +110,7 @@ def member_history(members: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(False).alias("is_deleted"),
         *RECORD_COLUMNS,
         F.lit(0).alias("seq"),
+        F.lit(-1).alias("bucket"),
     )
     deleted = F.col("op") == F.lit("delete")
     chg = dedup_changes(changes).select(
@@ -115,16 +120,32 @@ def member_history(members: DataFrame, changes: DataFrame) -> DataFrame:
         deleted.alias("is_deleted"),
         *[F.when(~deleted, F.col(c)).alias(c) for c in RECORD_COLUMNS],
         F.lit(1).alias("seq"),
+        F.datediff(F.to_date("changed_at"), F.lit("1970-01-01").cast("date")).alias("bucket"),
     )
     versions = base.unionByName(chg)
-    order = Window.partitionBy("customer_id").orderBy(
+    buckets = versions.groupBy("customer_id", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("valid_from").alias("first_from")
+    )
+    across = Window.partitionBy("customer_id").orderBy("bucket")
+    buckets = buckets.select(
+        "customer_id", "bucket", "n",
+        F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.lead("first_from").over(across).alias("next_from"),
+        F.lead("bucket").over(across).isNull().alias("last_bucket"),
+    )
+    inside = Window.partitionBy("customer_id", "bucket").orderBy(
         F.col("seq"), F.col("valid_from").asc_nulls_first(), F.col("change_id").asc_nulls_first()
     )
-    ranked = versions.withColumn("version", F.row_number().over(order).cast("bigint"))
-    ranked = ranked.withColumn("valid_to", F.lead("valid_from").over(order))
-    ranked = ranked.withColumn("is_current", F.lead("seq").over(order).isNull())
+    ranked = versions.join(buckets, ["customer_id", "bucket"]).withColumn("_rn", F.row_number().over(inside))
+    at_end = F.col("_rn") == F.col("n")
     return ranked.select(
-        "customer_id", "version", "valid_from", "valid_to", "is_current", "is_deleted", "change_id",
+        "customer_id",
+        (F.col("offset") + F.col("_rn")).cast("bigint").alias("version"),
+        "valid_from",
+        F.when(at_end, F.col("next_from")).otherwise(F.lead("valid_from").over(inside)).alias("valid_to"),
+        (at_end & F.col("last_bucket")).alias("is_current"),
+        "is_deleted",
+        "change_id",
         *RECORD_COLUMNS,
     )
 

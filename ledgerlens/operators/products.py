@@ -43,17 +43,16 @@ def catalogue(products: DataFrame) -> DataFrame:
 
 
 def distinct_lines_by_txn(lines: DataFrame) -> DataFrame:
-    """Distinct lines, hash-partitioned by ``txn_id``, with ``line_rank`` within their transaction.
+    """Distinct lines with ``line_rank``, their position within their transaction.
 
-    One shuffle on ``txn_id`` serves the copy removal (copies share their
-    ``txn_id``, so they meet in one partition), the per-transaction line
-    rank and the join with the ledger.
+    Copies are removed by an aggregate on (``txn_id``, ``line_id``), which
+    collapses them inside each scan task before any shuffle, so a line
+    delivered millions of times costs one row per task. The rank window then
+    shuffles the distinct lines on ``txn_id``, the key of the ledger join.
     """
-    slim = lines.select("txn_id", "line_id", "product_id", "quantity").repartition("txn_id")
-    copies = Window.partitionBy("txn_id", "line_id").orderBy("line_id")
-    distinct = slim.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+    slim = lines.select("txn_id", "line_id", "product_id", "quantity").dropDuplicates(["txn_id", "line_id"])
     order = Window.partitionBy("txn_id").orderBy("line_id")
-    return distinct.withColumn("line_rank", F.row_number().over(order))
+    return slim.withColumn("line_rank", F.row_number().over(order))
 
 
 def enrich_with_products(ledger: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

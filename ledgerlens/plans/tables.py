@@ -15,6 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens import __version__
 from ledgerlens.session import work_dir
 
 
@@ -26,8 +27,12 @@ def dataset_key(base_dir: str) -> str:
 
 
 def table_location(spark: SparkSession, base_dir: str, table: str) -> str:
-    """Folder of ``table`` for the dataset read from ``base_dir``."""
-    return f"{work_dir(spark)}/ledgerlens/{dataset_key(base_dir)}/{table}"
+    """Folder of ``table`` for the dataset read from ``base_dir``.
+
+    The library version is part of the path, so a resumable table built by an
+    older release is never picked up as finished by a newer one.
+    """
+    return f"{work_dir(spark)}/ledgerlens-{__version__}/{dataset_key(base_dir)}/{table}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = False) -> None:
