@@ -27,6 +27,7 @@ from ledgerlens.functions.timeframes import (
     parse_event_ts,
     weekday_of,
 )
+from ledgerlens.operators.joins import broadcast_if_small
 
 LEDGER_COLUMNS = ("txn_id", "customer_id", "points", "created_at", "source_system", "ingested_at")
 _TIE_ORDER = ("ingested_at", "customer_id", "points", "created_at", "source_system")
@@ -44,6 +45,22 @@ def dedup_ledger(raw: DataFrame) -> DataFrame:
     )
 
 
+def drop_seen(batch: DataFrame, seen_ids: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Rows of ``batch`` whose ``txn_id`` is not among ``seen_ids``.
+
+    A micro-batch is small next to the history of seen ids, so its distinct
+    ids are broadcast (after a row-count check) and the history is only
+    scanned against them, never shuffled; the few hits are then removed from
+    the batch. Beyond the bound the plain anti-join is left to the planner.
+    """
+    ids = batch.select("txn_id").distinct()
+    shipped = broadcast_if_small(ids, max_broadcast_rows)
+    if shipped is ids:
+        return batch.join(seen_ids.select("txn_id"), "txn_id", "left_anti")
+    hits = seen_ids.select("txn_id").join(shipped, "txn_id", "left_semi").distinct()
+    return batch.join(hits, "txn_id", "left_anti")
+
+
 def with_event_time(df: DataFrame, text_col: str = "created_at") -> DataFrame:
     """Add ``event_ts`` and ``event_date`` parsed from a wall-clock text column."""
     text = F.col(text_col)

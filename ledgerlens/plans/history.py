@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.timeframes import WINDOWS, AsOf, SnapshotClock, age_days, daypart_of, parse_event_date, weekday_of
 from ledgerlens.operators.ledger import (
     dedup_ledger,
+    drop_seen,
     ledger_sql_ctes,
     sql_summary_select,
     engagement,
@@ -257,7 +258,7 @@ def fold_new_arrivals(spark: SparkSession, raw: DataFrame, root: str, cutoff) ->
     seen_path = f"{root}/seen"
     if path_exists(spark, seen_path):
         seen = read_table(spark, seen_path).where(F.col("run") < F.lit(run_id)).select("txn_id")
-        batch = batch.join(seen, "txn_id", "left_anti")
+        batch = drop_seen(batch, seen)
     staged = f"{root}/_staging/run={run_id}"
     write_table(batch, staged)
     fresh = read_table(spark, staged)
