@@ -43,16 +43,21 @@ def catalogue(products: DataFrame) -> DataFrame:
 
 
 def distinct_lines_by_txn(lines: DataFrame) -> DataFrame:
-    """Distinct lines with ``line_rank``, their position within their transaction.
-
-    Copies are removed by an aggregate on (``txn_id``, ``line_id``), which
-    collapses them inside each scan task before any shuffle, so a line
-    delivered millions of times costs one row per task. The rank window then
-    shuffles the distinct lines on ``txn_id``, the key of the ledger join.
+    """Distinct lines with ``line_rank`` 1 on the first line (smallest ``line_id``) of each transaction.
+
+    Copies are removed by an aggregate on (``txn_id``, ``line_id``) and each
+    transaction's first line is found by a ``min`` aggregate; both combine
+    inside each scan task before any shuffle. The first line is then marked
+    by a join on ``txn_id``, the key of the ledger join, which adaptive
+    execution splits if one transaction holds a large share of the lines. No
+    transaction's lines are sorted in one task.
     """
     slim = lines.select("txn_id", "line_id", "product_id", "quantity").dropDuplicates(["txn_id", "line_id"])
-    order = Window.partitionBy("txn_id").orderBy("line_id")
-    return slim.withColumn("line_rank", F.row_number().over(order))
+    first = slim.groupBy("txn_id").agg(F.min("line_id").alias("_first_line"))
+    marked = slim.join(first, "txn_id")
+    return marked.withColumn(
+        "line_rank", F.when(F.col("line_id") == F.col("_first_line"), F.lit(1)).otherwise(F.lit(2))
+    ).drop("_first_line")
 
 
 def enrich_with_products(ledger: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
