@@ -43,8 +43,8 @@ def reject_reason():
 def ledger_quality_report(raw: DataFrame, members: DataFrame, as_of) -> DataFrame:
     """Failing rows and share for each check over the raw ledger, copies included.
 
-    Eight checks come out of one aggregate over the scan; copies and unknown
-    customers each need one more small aggregate.
+    Nine checks come out of one per-customer aggregate over the scan; copies
+    need one more aggregate on ``txn_id``.
     """
     as_of = _as_of(as_of)
     parsed = with_event_time(raw)
@@ -59,27 +59,27 @@ def ledger_quality_report(raw: DataFrame, members: DataFrame, as_of) -> DataFram
         "nonstandard_source": F.col("source_system").isNull() | ~F.col("source_system").isin(*KNOWN_SOURCES),
         "late_arrival": late,
     }
+    # One scan: every per-row check is counted per customer id (map-side
+    # combined, so a hot customer costs nothing extra); the small
+    # per-customer table is then matched against the member keys and summed.
     aggs = [F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in checks.items()]
-    aggs += [F.count(F.lit(1)).alias("_rows")]
-    names = list(checks) + ["_rows"]
-    scan = parsed.agg(*aggs).selectExpr(
+    per_customer = parsed.groupBy("customer_id").agg(*aggs, F.count(F.lit(1)).alias("_rows"))
+    known = members.select(F.col("customer_id").alias("_member"), F.lit(True).alias("_known")).distinct()
+    matched = per_customer.join(known, per_customer["customer_id"] == known["_member"], "left")
+    unknown = F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.col("_rows")).otherwise(0)
+    names = list(checks) + ["unknown_customer", "_rows"]
+    totals = matched.agg(
+        *[F.sum(n).alias(n) for n in checks], F.sum(unknown).alias("unknown_customer"), F.sum("_rows").alias("_rows")
+    )
+    scan = totals.selectExpr(
         f"stack({len(names)}, " + ", ".join(f"'{n}', {n}" for n in names) + ") as (check_name, failing_rows)"
     )
     # Rows beyond the first of each txn_id.
     repeated = raw.groupBy("txn_id").agg(F.count(F.lit(1)).alias("n")).agg(
         F.lit("repeated_row").alias("check_name"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("failing_rows")
     )
-    # Unknown customers: rows are first counted per customer id (map-side
-    # combined, so a hot customer costs nothing extra), then the small
-    # per-customer table is matched against the member keys.
-    per_customer = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    unknown = per_customer.join(members.select("customer_id"), "customer_id", "left_anti").agg(
-        F.lit("unknown_customer").alias("check_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("failing_rows")
-    )
     # Eleven rows in all; the share divides by the row total among them.
-    long = scan.unionByName(repeated).unionByName(unknown)
+    long = scan.unionByName(repeated)
     total = F.max(F.when(F.col("check_name") == "_rows", F.col("failing_rows"))).over(Window.partitionBy())
     out = long.withColumn("_total", total).where(F.col("check_name") != "_rows")
     return out.select(

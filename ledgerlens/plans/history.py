@@ -98,8 +98,17 @@ def write_profile_snapshot(spark: SparkSession, raw, lines, products, members, a
     Returns the number of rows written.
     """
     as_of = as_of if isinstance(as_of, AsOf) else AsOf.parse(as_of)
-    snap = profile_at(raw, lines, products, members, as_of)
-    return _write_snapshot(spark, snap, path, "as_of_date", as_of.date)
+    return write_profile(spark, profile_at(raw, lines, products, members, as_of), path, as_of)
+
+
+def write_profile(spark: SparkSession, profile: DataFrame, path: str, as_of) -> int:
+    """Write a computed profile as partition ``as_of_date`` of the table at ``path``; return its rows.
+
+    Only that date's partition is replaced; the partition is staged first
+    and read back to check its row count and columns.
+    """
+    as_of = as_of if isinstance(as_of, AsOf) else AsOf.parse(as_of)
+    return _write_snapshot(spark, profile, path, "as_of_date", as_of.date)
 
 
 def _write_snapshot(spark: SparkSession, snap: DataFrame, path: str, date_col: str, day: dt.date) -> int:
