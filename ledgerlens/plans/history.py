@@ -130,7 +130,7 @@ def read_snapshots(spark: SparkSession, path: str, date_col: str) -> DataFrame:
     return df.select(F.col(date_col).cast("date").alias(date_col), *profile_columns())
 
 
-def _months(first_month: str, last_month: str) -> list[dt.date]:
+def month_starts(first_month: str, last_month: str) -> list[dt.date]:
     cur = dt.date.fromisoformat(first_month).replace(day=1)
     end = dt.date.fromisoformat(last_month).replace(day=1)
     out = []
@@ -195,7 +195,7 @@ def backfill_monthly_profiles(spark: SparkSession, raw, lines, products, members
     months missing from the manifest and never rewrites a finished one.
     """
     done = finished_snapshots(spark, path)
-    todo = [m for m in _months(first_month, last_month) if month_end(m).date.isoformat() not in done]
+    todo = [m for m in month_starts(first_month, last_month) if month_end(m).date.isoformat() not in done]
     if not todo:
         return []
     dedup_path = f"{path}/_dedup_ledger"
@@ -394,7 +394,7 @@ PROFILE_SNAPSHOT_TABLE_SQL = " UNION ALL ".join(
 )
 
 PROFILE_HISTORY_MONTHLY_SQL = " UNION ALL ".join(
-    _snapshot_sql("snapshot_date", month_end(m).date, True) for m in _months("2024-06-01", "2025-12-01")
+    _snapshot_sql("snapshot_date", month_end(m).date, True) for m in month_starts("2024-06-01", "2025-12-01")
 )
 
 PROFILE_DIFF_SQL = f"""WITH a AS ({_snapshot_sql("snapshot_date", dt.date(2025, 11, 30), True)}),

@@ -427,10 +427,15 @@ def profile_diff_job(spark: SparkSession, base_dir: str, month_a: str = "2025-11
 
 
 def incremental_profile_refresh_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """Fold the ledger in by arrival, run after run, and return the maintained summary."""
+    """Fold the ledger in by arrival, one run per month, and return the maintained summary.
+
+    Each run reads only the rows that arrived since the previous run; the
+    last run folds in everything that arrived by ``as_of``.
+    """
     root = table_location(spark, base_dir, "incremental_summary")
     raw = load_points_txn(spark, base_dir)
-    cutoffs = [f"{m} 00:00:00" for m in ("2024-10-01", "2025-03-01", "2025-08-01", "2025-12-01")] + [str(as_of)]
+    months = history.month_starts("2024-07-01", REPORT_LAST_MONTH)
+    cutoffs = [f"{m.isoformat()} 00:00:00" for m in months] + [str(as_of)]
     for cutoff in cutoffs:
         history.fold_new_arrivals(spark, raw, root, cutoff)
     # A second run at the same cutoff finds nothing new and changes nothing.
