@@ -93,30 +93,37 @@ def trailing_window_transactions_job(spark: SparkSession, base_dir: str, as_of=R
 
 
 def transaction_counts_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Ledger rows per customer over the lifetime and the last 56, 28, 14 and 7 days."""
     return ledger.transaction_counts(_ledger(spark, base_dir, as_of), as_of)
 
 
 def customer_recency_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Days since each customer's latest dated row, and that date."""
     return ledger.customer_recency(_ledger(spark, base_dir, as_of))
 
 
 def ledger_balance_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Points balance per customer as the signed sum of the ledger (stored balances unused)."""
     return ledger.ledger_balance(_ledger(spark, base_dir, as_of))
 
 
 def points_credited_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Points earned per customer and window."""
     return ledger.points_credited(_ledger(spark, base_dir, as_of), as_of)
 
 
 def points_debited_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Points spent per customer and window, kept negative."""
     return ledger.points_debited(_ledger(spark, base_dir, as_of), as_of)
 
 
 def transaction_summary_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Counts, recency, balance, credits and debits per customer in one row."""
     return ledger.transaction_summary(_ledger(spark, base_dir, as_of), as_of)
 
 
 def engagement_ratio_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Share of each customer's lifetime rows that fall in the last 28 days."""
     return ledger.engagement_ratio(_ledger(spark, base_dir, as_of), as_of)
 
 
@@ -126,6 +133,7 @@ def dormant_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF
 
 
 def recently_active_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Customers with rows in the last 28 days, with how many."""
     return ledger.recently_active_customers(_ledger(spark, base_dir, as_of), as_of)
 
 
@@ -141,107 +149,132 @@ def enriched_lines_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -
 
 
 def product_usage_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Uses per customer and product name per window; same-named products merge."""
     return products.product_usage(_enriched(spark, base_dir, as_of), as_of)
 
 
 def product_category_usage_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Uses per customer, product name and category per window."""
     return products.product_category_usage(_enriched(spark, base_dir, as_of), as_of)
 
 
 def product_ranks_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's products ranked per window by use, with a total tie order."""
     return products.product_ranks(products.product_category_usage(_enriched(spark, base_dir, as_of), as_of))
 
 
 def top_products_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's most used product name per window (the compact profile's choice)."""
     return products.top_products(products.product_usage(_enriched(spark, base_dir, as_of), as_of))
 
 
 def top_product_categories_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's most used product and its category per window (the default profile's choice)."""
     return products.top_product_categories(products.product_category_usage(_enriched(spark, base_dir, as_of), as_of))
 
 
 def top_products_active_only_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """As the product winners, but a window without use has no winner."""
     usage = products.product_category_usage(_enriched(spark, base_dir, as_of), as_of)
     return products.top_product_categories(usage, require_activity=True)
 
 
 def most_frequent_products_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The five most frequent matched (product, category) pairs over all lines."""
     return reports.most_frequent_products(_enriched(spark, base_dir, as_of))
 
 
 def product_match_coverage_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Share of enriched rows that identify a catalogue product."""
     return reports.product_match_coverage(_enriched(spark, base_dir, as_of))
 
 
 def product_group_mix_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Rows, share, credit and debit rows for earning actions, items and unmatched rows."""
     return reports.product_group_mix(_enriched(spark, base_dir, as_of))
 
 
 def item_redemptions_monthly_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Redeemed items per month and category: transactions, lines and units."""
     return reports.item_redemptions_monthly(_enriched(spark, base_dir, as_of))
 
 
 def approx_product_reach_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Approximate distinct customers per product name, from a sketch."""
     return reports.approx_product_reach(_enriched(spark, base_dir, as_of))
 
 
 # --- time habits ----------------------------------------------------------------
 
 def weekday_activity_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Rows per customer and weekday over the last 28 days."""
     return habits.weekday_activity(_ledger(spark, base_dir, as_of), as_of)
 
 
 def daypart_activity_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Rows per customer and time of day over the last 28 days."""
     return habits.daypart_activity(_ledger(spark, base_dir, as_of), as_of)
 
 
 def weekday_ranks_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's weekdays of the last 28 days ranked by activity."""
     return habits.weekday_ranks(weekday_activity_job(spark, base_dir, as_of))
 
 
 def daypart_ranks_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's times of day of the last 28 days ranked by activity."""
     return habits.daypart_ranks(daypart_activity_job(spark, base_dir, as_of))
 
 
 def top_weekday_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's busiest weekday in the last 28 days."""
     return habits.top_weekday(weekday_activity_job(spark, base_dir, as_of))
 
 
 def top_daypart_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's busiest time of day in the last 28 days."""
     return habits.top_daypart(daypart_activity_job(spark, base_dir, as_of))
 
 
 def weekday_daypart_heatmap_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Programme-wide rows and customers by weekday and time of day, last 28 days."""
     return habits.weekday_daypart_heatmap(_ledger(spark, base_dir, as_of), as_of)
 
 
 # --- members --------------------------------------------------------------------
 
 def customer_tenure_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Registration time and tenure in days for every member."""
     return members.customer_tenure(load_members(spark, base_dir), as_of)
 
 
 def inactive_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members who never made a ledger transaction."""
     return members.inactive_customers(load_members(spark, base_dir), load_points_txn(spark, base_dir))
 
 
 def reconcile_balances_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Stored balance against the ledger sum for every member."""
     return members.reconcile_balances(load_members(spark, base_dir), _ledger(spark, base_dir, as_of))
 
 
 def orphan_transactions_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Ledger customer ids missing from the member table, with their activity."""
     return members.orphan_transactions(_ledger(spark, base_dir, as_of), load_members(spark, base_dir))
 
 
 def registered_after_first_txn_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Members registered on a date later than their first dated transaction."""
     return members.registered_after_first_txn(load_members(spark, base_dir), _ledger(spark, base_dir, as_of))
 
 
 def platform_adoption_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of members connected to each platform."""
     return members.platform_adoption(load_members(spark, base_dir))
 
 
 def cohort_retention_job(spark: SparkSession, base_dir: str, last_month: str = REPORT_LAST_MONTH) -> DataFrame:
+    """Share of each registration-month cohort active in each later month."""
     return members.cohort_retention(load_members(spark, base_dir), _ledger(spark, base_dir), last_month)
 
 
@@ -281,6 +314,7 @@ def quarantined_transactions_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def lines_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load lines under a fixed schema, drop copies, flag unknown transactions and products."""
     return ingest.ingest_lines(
         spark, load_txn_lines(spark, base_dir), load_points_txn(spark, base_dir), load_products(spark, base_dir),
         table_location(spark, base_dir, "lines"),
@@ -288,22 +322,27 @@ def lines_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def members_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load members under a fixed schema with parsed registration and update times."""
     return ingest.ingest_members(spark, load_members(spark, base_dir), table_location(spark, base_dir, "members"))
 
 
 def products_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the catalogue under a fixed schema, unchanged."""
     return ingest.ingest_products(spark, load_products(spark, base_dir), table_location(spark, base_dir, "products"))
 
 
 def ledger_quality_report_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Failing rows and share for each data-quality check over the raw ledger."""
     return quality.ledger_quality_report(load_points_txn(spark, base_dir), load_members(spark, base_dir), as_of)
 
 
 def duplicate_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once, with copy counts and agreement."""
     return quality.duplicate_transactions(load_points_txn(spark, base_dir))
 
 
 def orphan_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines pointing to no ledger transaction, no known product, or both."""
     flagged = quality.flag_lines(
         load_txn_lines(spark, base_dir), load_points_txn(spark, base_dir), load_products(spark, base_dir)
     )
@@ -311,10 +350,12 @@ def orphan_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_name_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue names that collide once case and surrounding spaces are ignored."""
     return quality.product_name_conflicts(load_products(spark, base_dir))
 
 
 def table_row_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count of each source table as read."""
     return quality.table_row_counts({
         "points_txn": load_points_txn(spark, base_dir),
         "txn_lines": load_txn_lines(spark, base_dir),
@@ -327,22 +368,27 @@ def table_row_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- programme reports ----------------------------------------------------------
 
 def source_share_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Rows and share per stored source-system value."""
     return reports.source_share(_ledger(spark, base_dir, as_of))
 
 
 def redemption_share_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Share of ledger transactions that redeem points."""
     return reports.redemption_share(_ledger(spark, base_dir, as_of))
 
 
 def daily_cumulative_report_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Dated rows per day with a running total."""
     return reports.daily_cumulative_report(_ledger(spark, base_dir, as_of))
 
 
 def daily_points_liability_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Programme-wide credits, debits, net and points outstanding per day."""
     return reports.daily_points_liability(_ledger(spark, base_dir, as_of))
 
 
 def monthly_active_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Rows, active customers and first-time customers per month."""
     return reports.monthly_active_customers(_ledger(spark, base_dir, as_of))
 
 
@@ -357,26 +403,32 @@ def customer_daily_rollup_job(spark: SparkSession, base_dir: str, as_of=REPORT_A
 
 
 def longest_activity_streak_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's longest run of consecutive active days."""
     return reports.longest_activity_streak(_ledger(spark, base_dir, as_of))
 
 
 def balance_overdraft_events_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Rows where a customer's running balance first drops below zero."""
     return reports.balance_overdraft_events(_ledger(spark, base_dir, as_of))
 
 
 def rfm_segments_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per customer."""
     return reports.rfm_segments(spark, ledger.transaction_summary(_ledger(spark, base_dir, as_of), as_of))
 
 
 def approx_daily_active_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Dated rows and an approximate distinct customer count per day."""
     return reports.approx_daily_active_customers(_ledger(spark, base_dir, as_of))
 
 
 def approx_balance_percentiles_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Approximate percentiles of customer balances."""
     return reports.approx_balance_percentiles(ledger.ledger_balance(_ledger(spark, base_dir, as_of)))
 
 
 def customer_segments_kmeans_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Five k-means segments of customers over standardised ledger features."""
     return customer_segments(spark, ledger.transaction_summary(_ledger(spark, base_dir, as_of), as_of))
 
 
