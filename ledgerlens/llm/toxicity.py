@@ -58,7 +58,7 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCH
     texts = np.zeros(size, np.int64)
     for own in examples:
         texts[own] += 1
-    examples = [np.append(own[texts[own] >= LEAST_TEXTS], size - 1) for own in examples]
+    examples = [np.append(own[texts[own] >= LEAST_TEXTS], np.int32(size - 1)) for own in examples]
     z, n, weights = np.zeros(size), np.zeros(size), np.zeros(size)
     order = np.random.default_rng(0)
     for _ in range(epochs):
@@ -82,17 +82,23 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts, features, owners in _feature_runs(batch.column("text"), ids):
             pairs = np.unique(owners << FEATURE_BITS | features)
             rows = np.searchsorted(pairs >> FEATURE_BITS, np.arange(texts + 1))
-            found += [pairs[a:b] & ((1 << FEATURE_BITS) - 1) for a, b in zip(rows, rows[1:])]
+            own = (pairs & ((1 << FEATURE_BITS) - 1)).astype(np.int32)
+            found += [own[a:b] for a, b in zip(rows, rows[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("place"), batch.column("label"), pa.array(found, pa.list_(pa.int64()))], ["place", "label", "features"])
+            [batch.column("place"), batch.column("label"), pa.array(found, pa.list_(pa.int32()))], ["place", "label", "features"])
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fit all rows of the sample, in an order that does not depend on how they arrive."""
-    rows = pa.Table.from_batches(batches).sort_by("place") if (batches := list(batches)) else None
-    if rows is not None and rows.num_rows:
-        examples = [x.values.to_numpy() for x in rows.column("features")]
-        weights = fit_ftrl(examples, rows.column("label").to_numpy())
+    places, labels, examples = [], [], []
+    for batch in batches:
+        places.append(batch.column("place").to_numpy())
+        labels.append(batch.column("label").to_numpy())
+        examples += [row.values.to_numpy() for row in batch.column("features")]
+    if examples:
+        order = np.argsort(np.concatenate(places), kind="stable")
+        examples = [examples[k] for k in order]
+        weights = fit_ftrl(examples, np.concatenate(labels)[order])
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], ["feature", "weight"])
 
@@ -110,7 +116,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     place = F.xxhash64(F.lit("toxicity"), id_col)
     chosen = labelled.select(place.alias("place"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text")) \
         .where(F.pmod("place", F.lit(1 << 20)) < int(share * (1 << 20)))
-    examples = staged(chosen.mapInArrow(_examples, "place long, label int, features array<long>"), "toxicity_examples")
+    examples = staged(chosen.mapInArrow(_examples, "place long, label int, features array<int>"), "toxicity_examples")
     # At most one row per feature comes back, whatever the corpus.
     weights = examples.repartition(1).mapInArrow(_fit, "feature long, weight double").toPandas()
     return weights["feature"].to_numpy(np.int64), weights["weight"].to_numpy(np.float64)
