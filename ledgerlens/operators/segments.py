@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 FEATURES = ("f_frequency", "f_recent", "f_credits", "f_debits", "f_recency")
 SEGMENTS = 5
-MAX_STEPS = 200
+MAX_STEPS = 2000
 
 
 def segment_features(summary: DataFrame) -> DataFrame:
@@ -91,21 +91,24 @@ def _refill(features: DataFrame, centroids: list[list[float]], means: dict[int,
     return [means[i] if i in means else next(spare) for i in range(len(centroids))]
 
 
-def customer_segments(spark: SparkSession, summary: DataFrame, k: int = SEGMENTS, seed: int = 7) -> DataFrame:
+def customer_segments(spark: SparkSession, summary: DataFrame, k: int = SEGMENTS, seed: int = 7,
+                      max_steps: int = MAX_STEPS) -> DataFrame:
     """Segment 0..k-1 per customer with its standardised features, at a k-means fixed point.
 
     Iterates until one pass moves no customer: then the assignment to the
     current centroids equals the previous one, whose means those centroids
-    are.
+    are. If that takes more than ``max_steps`` passes, it raises an error.
     """
     features = segment_features(summary).persist()
     prev = _initial_centroids(features, k, seed)
     means, _ = _step(features, prev, prev)
     cur = _refill(features, prev, means)
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         means, moved = _step(features, prev, cur)
         if moved == 0 and len(means) == len(cur):
             break
         prev, cur = cur, _refill(features, cur, means)
+    else:
+        raise RuntimeError(f"customers still change segment after {max_steps} passes")
     result = features.withColumn("segment", _nearest(cur).cast("int"))
     return result.select("customer_id", "segment", *FEATURES)

@@ -221,7 +221,12 @@ def backfill_monthly_profiles(spark: SparkSession, raw, lines, products, members
 
 # --- incremental ledger summary ----------------------------------------------------
 
-def _run_id(cutoff: AsOf) -> str:
+SEEN_SCHEMA = "txn_id string, run string"
+ROLLUP_SCHEMA = ("customer_id string, event_date date, txn_count bigint, credits_all bigint, debits_all bigint, "
+                 "points_sum bigint, run string")
+
+
+def run_id(cutoff: AsOf) -> str:
     return cutoff.instant.strftime("%Y%m%dT%H%M%S")
 
 
@@ -251,13 +256,13 @@ def fold_new_arrivals(spark: SparkSession, raw: DataFrame, root: str, cutoff) ->
     pushed down to the Parquet scan. New ``txn_id`` values are deduplicated
     within the run and against every earlier run, then written as this run's
     partition of the seen-id table and of the rollup deltas; both writes
-    replace only this run's partition, so a rerun after a stop neither loses
-    nor double-counts. Returns False when there was nothing new to fold.
+    replace only this run's partition, and only finished runs count, so a run
+    at this or any later cutoff after a stop neither loses nor double-counts. Returns False when there was nothing new to fold.
     """
     cutoff = cutoff if isinstance(cutoff, AsOf) else AsOf.parse(cutoff)
-    run_id = _run_id(cutoff)
+    this_run = run_id(cutoff)
     runs = folded_cutoffs(spark, root)
-    if runs and runs[-1] >= run_id:
+    if runs and runs[-1] >= this_run:
         return False
     window = F.col("ingested_at") <= cutoff.ts_lit()
     if runs:
@@ -266,15 +271,16 @@ def fold_new_arrivals(spark: SparkSession, raw: DataFrame, root: str, cutoff) ->
     batch = dedup_ledger(raw.where(window))
     seen_path = f"{root}/seen"
     if path_exists(spark, seen_path):
-        seen = read_table(spark, seen_path).where(F.col("run") < F.lit(run_id)).select("txn_id")
+        # A run that was stopped before its end left ids behind that it never counted.
+        seen = read_table(spark, seen_path, SEEN_SCHEMA).where(F.col("run").isin(runs)).select("txn_id")
         batch = drop_seen(batch, seen)
-    staged = f"{root}/_staging/run={run_id}"
+    staged = f"{root}/_staging/run={this_run}"
     write_table(batch, staged)
-    fresh = read_table(spark, staged)
-    write_table(fresh.select("txn_id", F.lit(run_id).alias("run")), seen_path, partition_by=["run"])
+    fresh = read_table(spark, staged, batch.schema)
+    write_table(fresh.select("txn_id", F.lit(this_run).alias("run")), seen_path, partition_by=["run"])
     deltas = with_event_time(fresh).groupBy("customer_id", "event_date").agg(*rollup_exprs())
-    write_table(deltas.withColumn("run", F.lit(run_id)), f"{root}/rollup", partition_by=["run"])
-    spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(f"{root}/_runs")
+    write_table(deltas.withColumn("run", F.lit(this_run)), f"{root}/rollup", partition_by=["run"])
+    spark.createDataFrame([(this_run,)], "run_id string").write.mode("append").parquet(f"{root}/_runs")
     return True
 
 
@@ -287,7 +293,8 @@ def summary_from_rollup(spark: SparkSession, root: str, as_of, windows=WINDOWS)
     as_of = as_of if isinstance(as_of, AsOf) else AsOf.parse(as_of)
     from ledgerlens.functions.timeframes import age_days, in_window
 
-    daily = read_table(spark, f"{root}/rollup")
+    finished = [run for run in folded_cutoffs(spark, root) if run <= run_id(as_of)]
+    daily = read_table(spark, f"{root}/rollup", ROLLUP_SCHEMA).where(F.col("run").isin(finished))
     aggs = []
     for name, days in windows:
         inside = in_window(F.col("event_date"), as_of, days)

@@ -396,7 +396,7 @@ def customer_daily_rollup_job(spark: SparkSession, base_dir: str, as_of=REPORT_A
     """Per customer and day rollup, written partitioned by event date."""
     path = table_location(spark, base_dir, "customer_daily_rollup")
     write_table(reports.customer_daily_rollup(_ledger(spark, base_dir, as_of)), path, partition_by=["event_date"],
-                cluster=True)
+                cluster=True, replace_all=True)
     return read_table(spark, path).select(
         "customer_id", "event_date", "txn_count", "credits", "debits", "points_sum"
     )
@@ -482,12 +482,19 @@ def incremental_profile_refresh_job(spark: SparkSession, base_dir: str, as_of=RE
     """Fold the ledger in by arrival, one run per month, and return the maintained summary.
 
     Each run reads only the rows that arrived since the previous run; the
-    last run folds in everything that arrived by ``as_of``.
+    last run folds in everything that arrived by ``as_of``. A summary at an
+    instant that later runs have already passed is kept in a table of its own.
     """
     root = table_location(spark, base_dir, "incremental_summary")
     raw = load_points_txn(spark, base_dir)
-    months = history.month_starts("2024-07-01", REPORT_LAST_MONTH)
-    cutoffs = [f"{m.isoformat()} 00:00:00" for m in months] + [str(as_of)]
+    at = AsOf.parse(str(as_of))
+    runs = history.folded_cutoffs(spark, root)
+    if runs and runs[-1] > history.run_id(at) and history.run_id(at) not in runs:
+        root = f"{root}_{history.run_id(at)}"
+    first = raw.agg({"ingested_at": "min"}).first()[0]
+    months = history.month_starts(first.date().replace(day=1).isoformat(), at.date.isoformat()) if first else []
+    starts = [f"{m.isoformat()} 00:00:00" for m in months]
+    cutoffs = [c for c in starts if first < AsOf.parse(c).instant < at.instant] + [str(as_of)]
     for cutoff in cutoffs:
         history.fold_new_arrivals(spark, raw, root, cutoff)
     # A second run at the same cutoff finds nothing new and changes nothing.

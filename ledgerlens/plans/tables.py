@@ -35,7 +35,8 @@ def table_location(spark: SparkSession, base_dir: str, table: str) -> str:
     return f"{work_dir(spark)}/ledgerlens-{__version__}/{dataset_key(base_dir)}/{table}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = False) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = False,
+                replace_all: bool = False) -> None:
     """Write ``df`` as Parquet; partitioned tables replace only the partitions written.
 
     With ``cluster`` the rows are first range-partitioned on the partition
@@ -43,15 +44,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     of partition values (a few files per value instead of one per task and
     value), while a large value is still split over several tasks. The hash
     is deterministic, so a retried task writes the same rows.
+
+    ``replace_all`` is for full runs: partitions that ``df`` no longer has go.
     """
     if partition_by and cluster:
         spread = F.xxhash64(*[F.col(c) for c in df.columns])
         df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy(*partition_by)
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table; with a ``schema`` also one that has no rows yet."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)

@@ -41,13 +41,15 @@ def ingest_ledger(spark: SparkSession, raw: DataFrame, clean_path: str, quaranti
     """Write accepted rows by ``event_date`` and rejected rows to quarantine; return both read back.
 
     The parsed split is written once to the quarantine folder's sibling
-    staging table, so the ledger is deduplicated once for both outputs.
+    staging table, so the ledger is deduplicated once for both outputs. Both
+    outputs are replaced whole, so rows that an earlier run accepted and this
+    one rejects are in one of them only.
     """
     split = split_ledger(raw)
     staged_path = f"{quarantine_path}_staged"
     write_table(split, staged_path)
     staged = read_table(spark, staged_path)
-    write_table(accepted_rows(staged), clean_path, partition_by=["event_date"], cluster=True)
+    write_table(accepted_rows(staged), clean_path, partition_by=["event_date"], cluster=True, replace_all=True)
     write_table(rejected_rows(staged), quarantine_path)
     clean = read_table(spark, clean_path).select(*LEDGER_COLUMNS, "event_ts", "event_date")
     return clean, read_table(spark, quarantine_path)
