@@ -5,7 +5,7 @@ them by job name. Every statement reads the raw source tables registered as
 views under their own names.
 """
 
-from ledgerlens.operators import habits, ledger, members, products, quality, reports
+from ledgerlens.operators import habits, ledger, members, products, quality, redemptions, reports
 from ledgerlens.plans import history, profile
 from ledgerlens.streaming import ledger_stream
 
@@ -81,4 +81,6 @@ ORACLE_SQL: dict[str, str] = {
     "streaming_daily_activity": ledger_stream.STREAMING_DAILY_ACTIVITY_SQL,
     "streaming_profile_refresh": ledger_stream.STREAMING_PROFILE_REFRESH_SQL,
     "streaming_member_changes": ledger_stream.STREAMING_MEMBER_CHANGES_SQL,
+    "redemption_basket_pairs": redemptions.REDEMPTION_BASKET_PAIRS_SQL,
+    "points_ageing": redemptions.POINTS_AGEING_SQL,
 }

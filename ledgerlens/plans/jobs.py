@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.timeframes import AsOf
-from ledgerlens.operators import habits, ledger, members, products, quality, reports
+from ledgerlens.operators import habits, ledger, members, products, quality, redemptions, reports
 from ledgerlens.operators.segments import customer_segments
 from ledgerlens.plans import history, profile
 from ledgerlens.plans.tables import read_table, table_location, write_table
 from ledgerlens.sources import ingest
 from ledgerlens.sources.readers import (
+    load_shop_lines,
     load_member_changes,
     load_members,
     load_points_txn,
@@ -500,3 +501,14 @@ def incremental_profile_refresh_job(spark: SparkSession, base_dir: str, as_of=RE
     # A second run at the same cutoff finds nothing new and changes nothing.
     history.fold_new_arrivals(spark, raw, root, str(as_of))
     return history.summary_from_rollup(spark, root, as_of)
+
+
+def redemption_basket_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items redeemed together in one transaction, with how often."""
+    return redemptions.basket_pairs(load_points_txn(spark, base_dir), load_txn_lines(spark, base_dir),
+                                    load_shop_lines(spark, base_dir), load_products(spark, base_dir))
+
+
+def points_ageing_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Unspent points per customer by the month they were earned."""
+    return redemptions.points_ageing(_ledger(spark, base_dir, as_of))

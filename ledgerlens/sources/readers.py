@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.schemas import SOURCE_SCHEMAS
+from ledgerlens.sources.schemas import SHOP_LINES, SOURCE_SCHEMAS
 
 _EXTENSIONS = {"parquet": "parquet", "csv": "csv", "json": "json", "orc": "orc"}
 
@@ -53,3 +53,8 @@ def load_member_changes(spark: SparkSession, base_dir: str, fmt: str = "parquet"
 def load_products(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
     """The product catalogue."""
     return read_source(spark, base_dir, "products", fmt)
+
+
+def load_shop_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items redeemed at the item shop, copied lines included."""
+    return spark.read.schema(SHOP_LINES).parquet(table_path(base_dir, "shop_lines"))

@@ -73,6 +73,16 @@ PRODUCTS = StructType(
     ]
 )
 
+SHOP_LINES = StructType(
+    [
+        StructField("line_id", LongType(), True),
+        StructField("txn_id", StringType(), True),
+        StructField("customer_id", StringType(), True),
+        StructField("product_id", StringType(), True),
+        StructField("quantity", LongType(), True),
+    ]
+)
+
 SOURCE_SCHEMAS = {
     "points_txn": POINTS_TXN,
     "txn_lines": TXN_LINES,

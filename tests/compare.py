@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-SOURCES = ("points_txn", "txn_lines", "members", "member_changes", "products")
+SOURCES = ("points_txn", "txn_lines", "members", "member_changes", "products", "shop_lines")
 
 
 def duck(folder: str):

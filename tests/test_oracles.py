@@ -18,7 +18,8 @@ def test_job_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["user_profile", "user_profile_compact", "transaction_summary",
                                   "ledger_quality_report", "member_upsert", "member_history_scd2",
-                                  "balance_overdraft_events", "longest_activity_streak", "rfm_segments"])
+                                  "balance_overdraft_events", "longest_activity_streak", "rfm_segments",
+                                  "redemption_basket_pairs", "points_ageing"])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     folder = data_root.rstrip("/") + "/odd"
     assert_same(getattr(jobs, f"{name}_job")(spark, folder), duck(folder), ORACLE_SQL[name])
