@@ -6,28 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.ledger import dedup_ledger, ledger_sql_ctes
 
 
-def basket_pairs(raw_ledger: DataFrame, txn_lines: DataFrame, shop_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Pairs of catalogue items and the number of transactions that redeemed both.
+def redeemed_items(raw_ledger: DataFrame, txn_lines: DataFrame, shop_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``txn_id``, ``customer_id`` and ``product_id`` of every redeemed line of a catalogue item."""
+    redeemed = dedup_ledger(raw_ledger).where("points < 0").select("txn_id", "customer_id")
+    lines = txn_lines.select("txn_id", "product_id").join(redeemed, "txn_id").select("txn_id", "customer_id", "product_id") \
+        .union(shop_lines.select("txn_id", "customer_id", "product_id"))
+    return lines.join(products.select("product_id"), "product_id", "left_semi")
+
+
+def _pair_counts(items: DataFrame) -> DataFrame:
+    """How many transactions hold both ``product_a`` and ``product_b``, the smaller id first.
 
     Each transaction is first reduced to its different items, so it holds at
     most the catalogue; pairs are counted before they are shuffled.
     """
-    redeemed = dedup_ledger(raw_ledger).where("points < 0").select("txn_id")
-    lines = txn_lines.join(redeemed, "txn_id", "left_semi").select("txn_id", "product_id") \
-        .union(shop_lines.select("txn_id", "product_id"))
-    names = products.select("product_id", "product_name")
-    items = lines.join(names, "product_id", "left_semi").groupBy("txn_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
-    pairs = items.select(F.posexplode("items").alias("place", "product_a"), "items") \
+    baskets = items.groupBy("txn_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
+    return baskets.select(F.posexplode("items").alias("place", "product_a"), "items") \
         .select("product_a", F.explode(F.expr("slice(items, place + 2, size(items))")).alias("product_b")) \
         .groupBy("product_a", "product_b").agg(F.count("*").alias("txn_count"))
+
+
+def basket_pairs(raw_ledger: DataFrame, txn_lines: DataFrame, shop_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of catalogue items and the number of transactions that redeemed both."""
+    pairs = _pair_counts(redeemed_items(raw_ledger, txn_lines, shop_lines, products))
+    names = products.select("product_id", "product_name")
     for side in ("a", "b"):
         pairs = pairs.join(names.toDF(f"product_{side}", f"name_{side}"), f"product_{side}")
     return pairs.select("product_a", "product_b", "name_a", "name_b", "txn_count")
 
 
+def item_recommendations(raw_ledger: DataFrame, txn_lines: DataFrame, shop_lines: DataFrame, products: DataFrame,
+                         per_customer: int = 5) -> DataFrame:
+    """The items most often redeemed together with a customer's own that the customer does not have yet.
+
+    An item's score is the number of transactions that hold it and one of the
+    customer's items, summed over these. Ties go to the smaller id. A customer
+    has at most one row per catalogue item here, however much was redeemed.
+    """
+    items = redeemed_items(raw_ledger, txn_lines, shop_lines, products)
+    pairs = _pair_counts(items)
+    both_ways = pairs.union(pairs.select("product_b", "product_a", "txn_count")).toDF("own", "product_id", "score")
+    owned = items.where("customer_id IS NOT NULL").select("customer_id", F.col("product_id").alias("own")).distinct()
+    # Owned items take part with a mark instead of being removed by another join.
+    scores = owned.join(broadcast_if_small(both_ways), "own").select("customer_id", "product_id", "score", F.lit(False).alias("has")) \
+        .union(owned.select("customer_id", "own", F.lit(0), F.lit(True))) \
+        .groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"), F.max("has").alias("has"))
+    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
+    return scores.where("NOT has").withColumn("rec_rank", F.row_number().over(best)).where(F.col("rec_rank") <= per_customer) \
+        .join(broadcast_if_small(products.select("product_id", "product_name")), "product_id") \
+        .select("customer_id", "rec_rank", "product_id", "product_name", "score")
+
+
 def points_ageing(ledger: DataFrame) -> DataFrame:
     """Unspent points per customer and month of earning, the oldest points spent first.
 
@@ -60,3 +93,17 @@ ages AS (SELECT e.*, spent, sum(earned) OVER (PARTITION BY e.customer_id ORDER B
          FROM earned e JOIN spent USING (customer_id))
 SELECT customer_id, earned_month, CAST(least(earned, so_far - spent) AS BIGINT) AS points_left
 FROM ages WHERE so_far > spent"""
+
+ITEM_RECOMMENDATIONS_SQL = f"""WITH {ledger_sql_ctes()},
+items AS (
+  SELECT txn_id, l.customer_id, product_id FROM txn_lines JOIN ledger_n l USING (txn_id) WHERE l.points < 0
+  UNION SELECT txn_id, customer_id, product_id FROM shop_lines),
+known AS (SELECT i.*, product_name FROM items i JOIN products USING (product_id)),
+pairs AS (SELECT a.product_id AS own, b.product_id, b.product_name, count(DISTINCT a.txn_id) AS n
+          FROM known a JOIN known b ON a.txn_id = b.txn_id AND a.product_id <> b.product_id GROUP BY ALL),
+owned AS (SELECT DISTINCT customer_id, product_id AS own FROM known WHERE customer_id IS NOT NULL),
+scores AS (SELECT customer_id, product_id, product_name, CAST(sum(n) AS BIGINT) AS score FROM owned JOIN pairs USING (own)
+           WHERE (customer_id, product_id) NOT IN (SELECT customer_id, own FROM owned) GROUP BY ALL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rec_rank,
+       product_id, product_name, score
+FROM scores QUALIFY rec_rank <= 5"""

@@ -12,12 +12,12 @@ unpartitioned window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.ledger import ledger_sql_ctes
 from ledgerlens.operators.products import enriched_sql_ctes
+from ledgerlens.operators.running import running_total
 from ledgerlens.session import work_dir
 
 # Product categories of redeemable items; every other category is an earning action.
@@ -222,60 +222,41 @@ def balance_overdraft_events(ledger: DataFrame) -> DataFrame:
     return drops.select("customer_id", "txn_id", "event_ts", "points", "running_balance")
 
 
-def count_strictly_below(spark: SparkSession, values: DataFrame, value: str) -> DataFrame:
-    """For each distinct ``value`` (NULL smallest), how many rows of ``values`` are strictly below it.
-
-    The histogram of distinct values is range-partitioned and written to the
-    checkpoint folder, which fixes the partition boundaries; per-partition
-    totals (one row per partition) give each partition's offset, and a
-    window inside each partition gives the rest. Returns ``value``, ``below``
-    and ``total``.
-    """
-    work_dir(spark)
-    hist = values.groupBy(value).agg(F.count(F.lit(1)).alias("c"))
-    ranged = hist.repartitionByRange(F.col(value).asc_nulls_first()).withColumn("pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
-    totals = ranged.groupBy("pid").agg(F.sum("c").alias("pc"))
-    totals = totals.select(
-        "pid",
-        F.coalesce(
-            F.sum("pc").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
-        F.sum("pc").over(_all()).alias("total"),
-    )
-    inner = Window.partitionBy("pid").orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select(value, "pid", F.coalesce(F.sum("c").over(inner), F.lit(0)).alias("local_below"))
-    out = local.join(broadcast_if_small(totals, 100_000), "pid")
-    return out.select(value, (F.col("offset") + F.col("local_below")).alias("below"), "total")
-
-
-def rfm_segments(spark: SparkSession, summary: DataFrame) -> DataFrame:
+def rfm_segments(summary: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer.
 
     A score is ``1 + floor(5 * b / n)`` with ``b`` the customers strictly
     worse and ``n`` all scored customers; equal values share a score. A NULL
     recency is worse than any value.
+
+    The summary is computed once. A score only rises with its measure, so the
+    least value of each score (at most five a measure) is all that has to be
+    known to score every customer.
     """
+    work_dir(summary.sparkSession)
     base = summary.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
-        (-F.col("recency_days")).alias("r_key"),
-        F.col("txn_count_life").alias("f_key"),
-        F.col("credits_life").alias("m_key"),
-    )
-    out = base
-    for key, score in (("r_key", "r_score"), ("f_key", "f_score"), ("m_key", "m_score")):
-        below = count_strictly_below(spark, base.select(key), key)
-        scored = below.select(
-            F.col(key).alias(f"_{key}"),
-            (1 + F.floor(5 * F.col("below") / F.col("total"))).cast("int").alias(score),
-        )
-        out = out.join(broadcast_if_small(scored), out[key].eqNullSafe(scored[f"_{key}"]), "left").drop(f"_{key}")
-    return out.select(
-        "customer_id", "r_score", "f_score", "m_score",
-        F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
-        .alias("rfm"),
+        (-F.col("recency_days")).alias("r"),
+        F.col("txn_count_life").cast("double").alias("f"),
+        F.col("credits_life").cast("double").alias("m"),
+    ).checkpoint(eager=True)
+    customers = base.count()
+    values = base.selectExpr("stack(3, 'r', r, 'f', f, 'm', m) AS (measure, value)")
+    held = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("held"))
+    ranked = running_total(held, [F.col("value").asc_nulls_first()], "held", keys=("measure",))
+    worse = F.col("running") - F.col("held")
+    least = (
+        ranked.withColumn("score", (1 + F.floor(5 * worse / F.lit(customers))).cast("int"))
+        .groupBy("measure", "score").agg(F.min("value").alias("least")).where(F.col("least").isNotNull()).collect()
     )
 
+    def score(measure: str) -> Column:
+        reached = [F.when(F.col(measure) >= row.least, F.lit(row.score)) for row in least if row.measure == measure]
+        return F.greatest(F.lit(1), F.lit(1), *reached)
+
+    scored = base.select("customer_id", *[score(m).alias(f"{m}_score") for m in "rfm"])
+    return scored.withColumn("rfm", F.concat(*[F.col(f"{m}_score").cast("string") for m in "rfm"]))
+
 
 def approx_daily_active_customers(ledger: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Dated rows and an approximate distinct customer count per day."""

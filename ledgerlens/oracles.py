@@ -6,7 +6,7 @@ views under their own names.
 """
 
 from ledgerlens.operators import habits, ledger, members, products, quality, redemptions, reports
-from ledgerlens.plans import history, profile
+from ledgerlens.plans import history, profile, retention
 from ledgerlens.streaming import ledger_stream
 
 ORACLE_SQL: dict[str, str] = {
@@ -83,4 +83,8 @@ ORACLE_SQL: dict[str, str] = {
     "streaming_member_changes": ledger_stream.STREAMING_MEMBER_CHANGES_SQL,
     "redemption_basket_pairs": redemptions.REDEMPTION_BASKET_PAIRS_SQL,
     "points_ageing": redemptions.POINTS_AGEING_SQL,
+    "item_recommendations": redemptions.ITEM_RECOMMENDATIONS_SQL,
+    "churn_risk": retention.CHURN_RISK_SQL,
+    "churn_training_set": retention.CHURN_TRAINING_SET_SQL,
+    "profile_feature_drift": retention.PROFILE_FEATURE_DRIFT_SQL,
 }

@@ -12,11 +12,12 @@ parameter; pass another ``as_of`` to report at a different instant.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeframes import AsOf
 from ledgerlens.operators import habits, ledger, members, products, quality, redemptions, reports
 from ledgerlens.operators.segments import customer_segments
-from ledgerlens.plans import history, profile
+from ledgerlens.plans import history, profile, retention
 from ledgerlens.plans.tables import read_table, table_location, write_table
 from ledgerlens.sources import ingest
 from ledgerlens.sources.readers import (
@@ -31,6 +32,8 @@ from ledgerlens.sources.readers import (
 REPORT_AS_OF = "2025-12-31 12:00:00"
 # Last calendar month covered by month-based reports (cohorts, backfills).
 REPORT_LAST_MONTH = "2025-12-01"
+# Last month-end snapshot whose following 28 days the ledger covers; the churn model is tested on it.
+LAST_LABELLED_SNAPSHOT = "2025-11-30"
 
 
 def _ledger(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -415,7 +418,7 @@ def balance_overdraft_events_job(spark: SparkSession, base_dir: str, as_of=REPOR
 
 def rfm_segments_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
-    return reports.rfm_segments(spark, ledger.transaction_summary(_ledger(spark, base_dir, as_of), as_of))
+    return reports.rfm_segments(ledger.transaction_summary(_ledger(spark, base_dir, as_of), as_of))
 
 
 def approx_daily_active_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -467,8 +470,6 @@ def profile_diff_job(spark: SparkSession, base_dir: str, month_a: str = "2025-11
     """Changes in 28-day activity and habits between two month-end snapshots."""
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     first_a, first_b = dt.date.fromisoformat(month_a), dt.date.fromisoformat(month_b)
     both = history.month_end_profiles(
         ledger.dedup_ledger(load_points_txn(spark, base_dir)), load_txn_lines(spark, base_dir),
@@ -512,3 +513,51 @@ def redemption_basket_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame
 def points_ageing_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Unspent points per customer by the month they were earned."""
     return redemptions.points_ageing(_ledger(spark, base_dir, as_of))
+
+
+def item_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five items for each customer who redeemed some, from what others redeemed with the same ones."""
+    return redemptions.item_recommendations(load_points_txn(spark, base_dir), load_txn_lines(spark, base_dir),
+                                            load_shop_lines(spark, base_dir), load_products(spark, base_dir))
+
+
+# --- retention ------------------------------------------------------------------
+
+def churn_risk_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Customers whose activity fell well below their usual rate, ranked by the drop."""
+    return retention.churn_risk(_ledger(spark, base_dir, as_of), AsOf.parse(as_of))
+
+
+def churn_training_set_job(spark: SparkSession, base_dir: str, last_snapshot: str = LAST_LABELLED_SNAPSHOT) -> DataFrame:
+    """Monthly profiles of active customers with whether they left, written as a table for model training."""
+    snapshots = profile_history_monthly_job(spark, base_dir).where(F.col("snapshot_date") <= F.lit(last_snapshot).cast("date"))
+    labelled = retention.churn_labels(snapshots, _ledger(spark, base_dir))
+    path = table_location(spark, base_dir, "churn_training_set")
+    write_table(labelled, path, partition_by=["snapshot_date"], replace_all=True)
+    return read_table(spark, path).select(*labelled.columns)
+
+
+def profile_feature_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantiles of every numeric profile measure per month, to spot shifts in behaviour."""
+    return retention.feature_drift(profile_history_monthly_job(spark, base_dir))
+
+
+def churn_model_job(spark: SparkSession, base_dir: str, held_out: str = LAST_LABELLED_SNAPSHOT) -> DataFrame:
+    """Probability to leave for the active customers of the held-out snapshot and of all later ones.
+
+    The model learns from the labelled snapshots before ``held_out``. It is
+    saved in the table folder ``churn_model`` and used again by later runs;
+    its quality on the held-out snapshot goes to ``churn_model_quality``.
+    """
+    labelled = churn_training_set_job(spark, base_dir, held_out)
+    day = F.lit(held_out).cast("date")
+    path = f"{table_location(spark, base_dir, 'churn_model')}/before={held_out}"
+    if not history.path_exists(spark, f"{path}/stages"):
+        retention.fit_churn_model(labelled.where(F.col("snapshot_date") < day)).write().overwrite().save(path)
+    model = retention.PipelineModel.load(path)
+    later = retention.active_customers(profile_history_monthly_job(spark, base_dir)).where(F.col("snapshot_date") > day)
+    rows = labelled.where(F.col("snapshot_date") == day).unionByName(later.withColumn("churned", F.lit(None).cast("int")))
+    scored = retention.churn_probabilities(model, rows).select("snapshot_date", "customer_id", "churned", "churn_probability")
+    write_table(retention.churn_quality(scored.where(F.col("snapshot_date") == day)),
+                table_location(spark, base_dir, "churn_model_quality"))
+    return scored

@@ -85,7 +85,7 @@ def test_kmeans_is_a_fixed_point(spark, norm_ledger):
 def test_rfm_scores_against_brute_force(spark, norm_ledger):
     s = L.transaction_summary(norm_ledger, AS_OF).where("customer_id IS NOT NULL").collect()
     n = len(s)
-    got = {r["customer_id"]: r for r in reports.rfm_segments(spark, L.transaction_summary(norm_ledger, AS_OF)).collect()}
+    got = {r["customer_id"]: r for r in reports.rfm_segments(L.transaction_summary(norm_ledger, AS_OF)).collect()}
 
     def worse_recency(a, b):
         return (a is None and b is not None) or (a is not None and b is not None and a > b)

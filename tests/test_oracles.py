@@ -6,9 +6,10 @@ from compare import assert_same, duck
 from ledgerlens.oracles import ORACLE_SQL
 from ledgerlens.plans import jobs
 
-# Streaming jobs need their input laid out as arrival files first; the
-# monthly backfill is checked on the smallest tables (it runs one job per month).
-BATCH = sorted(n for n in ORACLE_SQL if hasattr(jobs, f"{n}_job") and n != "profile_history_monthly")
+# Streaming jobs need their input laid out as arrival files first. Jobs on the
+# monthly snapshots are checked on the smallest tables (their SQL states every month).
+MONTHLY = ["profile_history_monthly", "churn_training_set", "profile_feature_drift"]
+BATCH = sorted(n for n in ORACLE_SQL if hasattr(jobs, f"{n}_job") and n not in MONTHLY)
 
 
 @pytest.mark.parametrize("name", BATCH)
@@ -16,14 +17,12 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same(getattr(jobs, f"{name}_job")(spark, sf001), duck(sf001), ORACLE_SQL[name])
 
 
-@pytest.mark.parametrize("name", ["user_profile", "user_profile_compact", "transaction_summary",
-                                  "ledger_quality_report", "member_upsert", "member_history_scd2",
-                                  "balance_overdraft_events", "longest_activity_streak", "rfm_segments",
-                                  "redemption_basket_pairs", "points_ageing"])
+@pytest.mark.parametrize("name", BATCH)
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     folder = data_root.rstrip("/") + "/odd"
     assert_same(getattr(jobs, f"{name}_job")(spark, folder), duck(folder), ORACLE_SQL[name])
 
 
-def test_monthly_backfill_matches_sql(spark, sf0001):
-    assert_same(jobs.profile_history_monthly_job(spark, sf0001), duck(sf0001), ORACLE_SQL["profile_history_monthly"])
+@pytest.mark.parametrize("name", MONTHLY)
+def test_monthly_job_matches_sql(spark, sf0001, name):
+    assert_same(getattr(jobs, f"{name}_job")(spark, sf0001), duck(sf0001), ORACLE_SQL[name])
