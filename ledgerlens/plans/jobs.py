@@ -40,6 +40,12 @@ def _ledger(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame
     return ledger.normalize_transactions(load_points_txn(spark, base_dir), AsOf.parse(as_of))
 
 
+def _recent_ledger(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The normalized ledger of transactions that may lie in the last 28 days."""
+    at = AsOf.parse(as_of)
+    return ledger.normalize_transactions(ledger.narrow_to_window(load_points_txn(spark, base_dir), at), at)
+
+
 def _enriched(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     return products.enrich_with_products(
         _ledger(spark, base_dir, as_of), load_txn_lines(spark, base_dir), load_products(spark, base_dir)
@@ -93,7 +99,7 @@ def normalized_transactions_job(spark: SparkSession, base_dir: str, as_of=REPORT
 
 def trailing_window_transactions_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Ledger rows of the last 28 days."""
-    return ledger.trailing_window_transactions(_ledger(spark, base_dir, as_of), as_of, 28)
+    return ledger.trailing_window_transactions(_recent_ledger(spark, base_dir, as_of), as_of, 28)
 
 
 def transaction_counts_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -138,7 +144,7 @@ def dormant_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF
 
 def recently_active_customers_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Customers with rows in the last 28 days, with how many."""
-    return ledger.recently_active_customers(_ledger(spark, base_dir, as_of), as_of)
+    return ledger.recently_active_customers(_recent_ledger(spark, base_dir, as_of), as_of)
 
 
 # --- products -------------------------------------------------------------------
@@ -212,12 +218,12 @@ def approx_product_reach_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS
 
 def weekday_activity_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Rows per customer and weekday over the last 28 days."""
-    return habits.weekday_activity(_ledger(spark, base_dir, as_of), as_of)
+    return habits.weekday_activity(_recent_ledger(spark, base_dir, as_of), as_of)
 
 
 def daypart_activity_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Rows per customer and time of day over the last 28 days."""
-    return habits.daypart_activity(_ledger(spark, base_dir, as_of), as_of)
+    return habits.daypart_activity(_recent_ledger(spark, base_dir, as_of), as_of)
 
 
 def weekday_ranks_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -242,7 +248,7 @@ def top_daypart_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> D
 
 def weekday_daypart_heatmap_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Programme-wide rows and customers by weekday and time of day, last 28 days."""
-    return habits.weekday_daypart_heatmap(_ledger(spark, base_dir, as_of), as_of)
+    return habits.weekday_daypart_heatmap(_recent_ledger(spark, base_dir, as_of), as_of)
 
 
 # --- members --------------------------------------------------------------------
