@@ -13,7 +13,7 @@ about three quarters of all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ranking import argmax
@@ -85,10 +85,17 @@ def enrich_with_products(ledger: DataFrame, lines: DataFrame, products: DataFram
     )
 
 
-def usage_exprs(as_of: AsOf, windows=WINDOWS):
+def rows_where(condition: Column, weight: str | None = None) -> Column:
+    """How many rows meet a condition; ``weight`` names a column with the number of rows that each one stands for."""
+    if weight is None:
+        return F.count(F.when(condition, F.lit(1)))
+    return F.sum(F.when(condition, F.col(weight)).otherwise(F.lit(0)))
+
+
+def usage_exprs(as_of: AsOf, windows=WINDOWS, weight: str | None = None):
     """``uses_<w>``: enriched rows per window (lifetime counts every row)."""
     return [
-        F.count(F.when(in_window(F.col("event_date"), as_of, days), F.lit(1))).alias(f"uses_{name}")
+        rows_where(in_window(F.col("event_date"), as_of, days), weight).alias(f"uses_{name}")
         for name, days in windows
     ]
 

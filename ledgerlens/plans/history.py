@@ -153,11 +153,12 @@ def month_end_profiles(deduped: DataFrame, lines: DataFrame, products: DataFrame
     """Month-end profiles of ``months`` in one pass, tagged with ``snapshot_date``.
 
     ``deduped`` is the ledger deduplicated over the whole table. It is parsed
-    and joined to its lines once; each enriched row is then tagged with every
-    month end it had arrived by, and the profile aggregates group by
-    (snapshot, customer), reading each snapshot's clock from its date. A row
-    counts towards at most ``len(months)`` snapshots, and partial aggregation
-    runs before any shuffle, so no snapshot or customer lands whole in one task.
+    and joined to its lines once. Rows that no snapshot can tell apart (same
+    customer, product, day, daypart, sign of points and month of arrival) are
+    then added up, and only these sums are repeated for every month end they
+    had arrived by. The profile aggregates group by (snapshot, customer),
+    reading each snapshot's clock from its date. Partial aggregation runs
+    before any shuffle, so no snapshot or customer lands whole in one task.
     """
     clock = SnapshotClock("snapshot_date", 0.5)
     ledger = with_event_time(deduped)
@@ -167,16 +168,20 @@ def month_end_profiles(deduped: DataFrame, lines: DataFrame, products: DataFrame
         .withColumn("daypart", daypart_of(F.col("hour")))
     )
     enriched = enrich_with_products(ledger, lines, products)
-    ends = [month_end(m) for m in months]
-    snaps = F.array(*[F.struct(F.lit(e.date).alias("d"), e.ts_lit().alias("t")) for e in ends])
-    visible = F.filter(snaps, lambda snap: F.col("ingested_at") <= snap["t"])
-    tagged = (
-        enriched.withColumn("_snap", F.explode(visible))
-        .withColumn("snapshot_date", F.col("_snap.d"))
-        .drop("_snap")
-        .withColumn("age_days", age_days(F.col("event_date"), clock))
+    ends = sorted((month_end(m) for m in months), key=lambda end: end.date)
+    missed = sum((F.col("ingested_at") > end.ts_lit()).cast("int") for end in ends)
+    daily = (
+        enriched.withColumn("missed", missed)
+        .where(F.col("missed") < len(ends))
+        .groupBy("customer_id", "product_name", "product_category", "event_date", "weekday", "daypart", "txn_primary",
+                 "missed", F.signum("points").alias("sign"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("points").alias("points"))
     )
-    core = profile_from_enriched(tagged, clock, by=("snapshot_date",))
+    dates = F.array(*[F.lit(end.date) for end in ends])
+    tagged = daily.withColumn(
+        "snapshot_date", F.explode(F.slice(dates, F.col("missed") + 1, F.lit(len(ends))))
+    ).withColumn("age_days", age_days(F.col("event_date"), clock))
+    core = profile_from_enriched(tagged, clock, by=("snapshot_date",), weight="rows")
     registered = members.select("customer_id", parse_event_date(F.col("created_at")).alias("_registered"))
     with_tenure = core.join(registered, "customer_id", "left").withColumn(
         "tenure_days", age_days(F.col("_registered"), clock)

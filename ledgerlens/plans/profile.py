@@ -42,6 +42,7 @@ from ledgerlens.operators.members import customer_tenure
 from ledgerlens.operators.products import (
     enrich_with_products,
     enriched_sql_ctes,
+    rows_where,
     usage_exprs,
     sql_ranked,
     sql_tops,
@@ -65,22 +66,22 @@ def _as_of(value):
     return value if isinstance(value, (AsOf, SnapshotClock)) else AsOf.parse(value)
 
 
-def _habit_counters(as_of: AsOf, primary: Column) -> list[Column]:
+def _habit_counters(as_of: AsOf, primary: Column, weight: str | None) -> list[Column]:
     d28 = in_window(F.col("event_date"), as_of, 28) & F.col("event_date").isNotNull() & primary
     out = []
     for i, wd in enumerate(_WEEKDAYS):
         same = F.col("weekday").isNull() if wd is None else (F.col("weekday") == F.lit(wd))
-        out.append(F.count(F.when(d28 & same, F.lit(1))).alias(f"_wd{i}"))
+        out.append(rows_where(d28 & same, weight).alias(f"_wd{i}"))
     for i, dp in enumerate(_DAYPARTS):
-        out.append(F.count(F.when(d28 & (F.col("daypart") == F.lit(dp)), F.lit(1))).alias(f"_dp{i}"))
+        out.append(rows_where(d28 & (F.col("daypart") == F.lit(dp)), weight).alias(f"_dp{i}"))
     return out
 
 
-def _partial_measures(as_of: AsOf, windows, primary: Column) -> list[Column]:
+def _partial_measures(as_of: AsOf, windows, primary: Column, weight: str | None) -> list[Column]:
     """Per-transaction measures over primary rows, to be added up per customer."""
     p = F.col("points")
     out = [
-        F.count(F.when(primary & in_window(F.col("event_date"), as_of, days), F.lit(1))).alias(f"_n_{name}")
+        rows_where(primary & in_window(F.col("event_date"), as_of, days), weight).alias(f"_n_{name}")
         for name, days in windows
     ]
     out.append(F.min(F.when(primary, F.col("age_days"))).alias("_recency"))
@@ -91,7 +92,7 @@ def _partial_measures(as_of: AsOf, windows, primary: Column) -> list[Column]:
             .alias(f"_{prefix}_{name}")
             for name, days in windows
         ]
-    return out + _habit_counters(as_of, primary)
+    return out + _habit_counters(as_of, primary, weight)
 
 
 def profile_core(ledger: DataFrame, lines: DataFrame, products: DataFrame, as_of,
@@ -107,15 +108,19 @@ def profile_core(ledger: DataFrame, lines: DataFrame, products: DataFrame, as_of
 
 
 def profile_from_enriched(enriched: DataFrame, as_of, compact: bool = False, windows=WINDOWS,
-                          by: tuple[str, ...] = ()) -> DataFrame:
+                          by: tuple[str, ...] = (), weight: str | None = None) -> DataFrame:
     """The two profile aggregates over enriched rows; ``by`` adds leading group keys.
 
     With a :class:`SnapshotClock` and ``by=("snapshot_date",)`` one pass
     yields the profile of every snapshot date the rows are tagged with.
+    ``weight`` names a column with the number of equal rows that each row
+    stands for; ``points`` is then their sum.
     """
     keys = [*by, "customer_id", "product_name"] + ([] if compact else ["product_category"])
     primary = F.col("txn_primary")
-    groups = enriched.groupBy(*keys).agg(*usage_exprs(as_of, windows), *_partial_measures(as_of, windows, primary))
+    groups = enriched.groupBy(*keys).agg(
+        *usage_exprs(as_of, windows, weight), *_partial_measures(as_of, windows, primary, weight)
+    )
     names = [n for n, _ in windows]
     tie = [F.col("product_name")] + ([] if compact else [F.col("product_category")])
     aggs = [F.sum(f"_n_{n}").cast("bigint").alias(f"txn_count_{n}") for n in names]
