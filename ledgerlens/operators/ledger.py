@@ -34,16 +34,18 @@ LEDGER_COLUMNS = ("txn_id", "customer_id", "points", "created_at", "source_syste
 _TIE_ORDER = ("ingested_at", "customer_id", "points", "created_at", "source_system")
 
 
+def first_arrival() -> Column:
+    """Aggregate: the earliest copy of a transaction as struct ``first``, ties by the row values."""
+    return F.min(F.struct(*[F.col(c) for c in _TIE_ORDER])).alias("first")
+
+
 def dedup_ledger(raw: DataFrame) -> DataFrame:
     """One row per ``txn_id``: the first arrival, ties broken by the row values.
 
     A single shuffle on ``txn_id`` with an ordered-struct minimum; the six
     source columns come out unchanged.
     """
-    first = F.min(F.struct(*[F.col(c) for c in _TIE_ORDER])).alias("first")
-    return raw.groupBy("txn_id").agg(first).select("txn_id", *[f"first.{c}" for c in _TIE_ORDER]).select(
-        *LEDGER_COLUMNS
-    )
+    return raw.groupBy("txn_id").agg(first_arrival()).select("txn_id", "first.*").select(*LEDGER_COLUMNS)
 
 
 def narrow_to_window(raw: DataFrame, as_of: str | AsOf, days: int = 28, max_ids: int = 5_000_000) -> DataFrame:

@@ -3,12 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.segments import customer_segments
 from ledgerlens.plans import history
 from ledgerlens.sources.ingest import ingest_ledger
 from ledgerlens.sources.schemas import POINTS_TXN
-from ledgerlens.streaming.ledger_stream import ingest_ledger_stream
+from ledgerlens.streaming import ledger_stream
+from ledgerlens.streaming.ledger_stream import ingest_ledger_stream, stream_customer_balances
 
 
 def row(txn, customer="c1", points=5, created="2025-03-01 10:00:00", arrived=dt.datetime(2025, 3, 1, 11)):
@@ -27,6 +29,38 @@ def test_stream_goes_on_after_files_without_new_rows(spark, tmp_path):
     assert sorted(r.txn_id for r in found.collect()) == ["t1", "t2"]
 
 
+def test_stream_counts_a_batch_once_after_a_stop(spark, tmp_path, monkeypatch):
+    """Stopped after its rows had landed, a batch runs again; a copy in a later file changes nothing."""
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/table"
+
+    def stopped(rows):
+        raise RuntimeError("stopped")
+
+    def land(*rows):
+        ledger(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+
+    land(row("t1"), row("t1", points=7, arrived=dt.datetime(2025, 3, 5)), row("t2", "c2"))
+    with monkeypatch.context() as m:
+        m.setattr(ledger_stream, "customer_balances", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            stream_customer_balances(spark, landing, root)
+    stream_customer_balances(spark, landing, root)
+    land(row("t1", arrived=dt.datetime(2025, 3, 7)), row("t3"))
+    found = stream_customer_balances(spark, landing, root)
+    assert {r.customer_id: (r.txn_count, r.points_balance) for r in found.collect()} == {"c1": (2, 10), "c2": (1, 5)}
+
+
+def test_refresh_reads_touched_keys_only(spark, tmp_path, capsys):
+    path = f"{tmp_path}/landed"
+    rows = ledger(spark, [row("t1"), row("t2", "c2")]).withColumn("bucket", ledger_stream.customer_bucket())
+    touched = ledger_stream.land_batch(spark, rows.where("txn_id = 't1'"), 0, path)
+    ledger_stream.land_batch(spark, rows.where("txn_id = 't2'"), 1, path)
+    read = ledger_stream.landed_rows(spark, path).where(F.col("bucket").isin(touched))
+    assert [r.txn_id for r in read.collect()] == ["t1"]
+    read.explain("formatted")
+    assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("restart", ["2025-04-01 00:00:00", "2025-05-01 00:00:00"])
 def test_fold_counts_every_row_after_a_stop(spark, tmp_path, monkeypatch, restart):
     root = f"{tmp_path}/fold"
