@@ -29,7 +29,6 @@ from ledgerlens.operators.ledger import (
     drop_seen,
     ledger_sql_ctes,
     sql_summary_select,
-    engagement,
     signed_sum_exprs,
     with_event_time,
     with_time_fields,
