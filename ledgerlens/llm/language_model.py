@@ -1,11 +1,11 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-Counts of words and of word pairs are rounded down to steps on a logarithmic
-scale. The filter stores an n-gram once for every step up to its own, so its
-count is read by probing one step after the other until one is missing. Only
-n-grams above a fixed share of the corpus are stored, which bounds the size of
-the filter however large the corpus is; the others share what is left of the
-probability evenly.
+Counts of word pairs are rounded down to steps on a logarithmic scale. The
+filter stores a pair once for every step up to its own, so its count is read by
+probing one step after the other until one is missing. Every pair is stored,
+however rare. The filter is cut into shards by key, each with the exact counts
+of its words, and their number grows with the corpus; texts send each shard the
+keys that it owns and get the counts back.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import staged
 from ledgerlens.llm.words import WordIds, id_runs, sums
 
-# Shares of all tokens from which words and pairs are stored: at most a million and five million of them.
-WORD_SHARE, PAIR_SHARE = 1e-6, 2e-7
+# Words with this share of all tokens, at most a million, go to every worker; the others are looked up in their shard.
+WORD_SHARE = 1e-6
+SHARD_BYTES = 1_500_000
 STEP = 1.3
 PROBES = 4
 BITS_PER_ENTRY = 12
@@ -32,7 +33,7 @@ PAIR_WEIGHT = 0.6
 # The end of a text is a token; its name has a blank, so no word is like it.
 END = xxhash.xxh64_intdigest(b" end")
 MIX = np.uint64(0x9E3779B97F4A7C15)
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 1_000_000
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -52,6 +53,13 @@ class FrequencyFilter:
         self.mask = np.uint64((1 << max(10, math.ceil(math.log2(max(1, entries) * BITS_PER_ENTRY)))) - 1)
         self.bits = np.zeros((int(self.mask) + 1) // 8, np.uint8)
 
+    @classmethod
+    def of(cls, bits: bytes) -> FrequencyFilter:
+        """A filter to read, from the ``bits`` of one that counts from 1."""
+        stored = cls(0, 1)
+        stored.bits, stored.mask = np.frombuffer(bits, np.uint8), np.uint64(len(bits) * 8 - 1)
+        return stored
+
     @staticmethod
     def steps(counts: np.ndarray, least: int) -> np.ndarray:
         """How many steps a count reaches; at least 1."""
@@ -90,68 +98,118 @@ class FrequencyFilter:
 
 @dataclass
 class Model:
-    """What the workers get. ``common`` holds the ids of stored words in order, ``counts`` their exact counts."""
+    """``common`` holds the ids of common words in order, ``counts`` their counts; ``stored`` has a row per shard."""
 
     tokens: int
     types: int
     common: np.ndarray
     counts: np.ndarray
-    words: FrequencyFilter
-    pairs: FrequencyFilter
-    vocabulary: DataFrame | None = None
+    shards: int
+    stored: DataFrame | None = None
+
+
+def _shifted(values: np.ndarray, starts: np.ndarray, first: object = np.uint64(END)) -> np.ndarray:
+    """Each token's predecessor; the end of a text stands before its first token."""
+    before = np.roll(values, 1)
+    before[starts[:-1]] = first
+    return before
+
+
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys`` by shard, and where each shard starts in it."""
+    shard = (keys >> np.uint64(32)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+
+
+def _within(pairs: np.ndarray) -> np.ndarray:
+    """What tells pairs of one shard apart: two are taken for one far less often than the filter errs."""
+    return pairs.astype(np.uint32)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    types, place = np.unique(keys, return_inverse=True)
+    return types, np.bincount(place, counts, len(types)).astype(np.int64)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
 
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(schema)], schema=schema)
 
-def _counted(docs: DataFrame, text_col: str, common: np.ndarray | None) -> DataFrame:
-    """``key`` and ``n``: how often each word occurs, or each pair of words that are both in ``common``."""
+
+def _counted(docs: DataFrame, text_col: str, shards: int) -> DataFrame:
+    """A row per shard: ``words`` and their exact ``counts``, ``tokens``, ``types``, and the ``bits`` of the filter of pairs."""
+    partial = pa.schema([("shard", pa.int64()), *((c, pa.binary()) for c in ("words", "word_n", "pairs", "pair_n"))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, waiting, held = WordIds(), [], 0
+        ids, words, pairs, held = WordIds(), [], [], 0
 
         def counted() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+            sides = []
+            for found in (words, pairs):
+                keys, n = np.unique(np.concatenate(found), return_counts=True)
+                order, starts = _by_shard(keys, shards)
+                sides.append((keys[order], n[order], starts))
+            (w, w_n, w_at), (p, p_n, p_at) = sides
+            p = _within(p)
+            return _table([
+                (k, w[a:b].tobytes(), w_n[a:b].tobytes(), p[c:d].tobytes(), p_n[c:d].astype(np.uint32).tobytes())
+                for k, (a, b, c, d) in enumerate(zip(w_at, w_at[1:], p_at, p_at[1:])) if b > a or d > c], partial)
 
         for batch in batches:
             for _, found, starts in id_runs(batch.column(0), ids, END):
-                if common is not None:
-                    known = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
-                    before, known_before = _shifted(found, starts), _shifted(known, starts, True)
-                    found = pair_keys(before, found)[known & known_before]
-                waiting.append(found)
+                words.append(found)
+                pairs.append(pair_keys(_shifted(found, starts), found))
                 held += len(found)
                 if held >= TOKENS_AT_ONCE:
                     yield counted()
-                    waiting, held = [], 0
-        if waiting:
+                    words, pairs, held = [], [], 0
+        if held:
             yield counted()
 
-    return docs.select(text_col).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    full = pa.schema([("shard", pa.int64()), ("tokens", pa.int64()), ("types", pa.int64()), *((c, pa.binary()) for c in ("words", "counts", "bits"))])
 
+    def store(group: pa.Table) -> pa.Table:
+        words, counts = _summed(_joined(group["words"], np.uint64), _joined(group["word_n"], np.int64))
+        pairs, n = _summed(_joined(group["pairs"], np.uint32), _joined(group["pair_n"], np.uint32))
+        stored = FrequencyFilter(int(FrequencyFilter.steps(n, 1).sum()), 1)
+        stored.add(pairs.astype(np.uint64), n)
+        return pa.Table.from_batches([_table(
+            [(group["shard"][0].as_py(), int(counts.sum()), len(words), words.tobytes(), counts.tobytes(), stored.bits.tobytes())], full)])
 
-def _shifted(values: np.ndarray, starts: np.ndarray, first: object = np.uint64(END)) -> np.ndarray:
-    """Each token's predecessor; the end of a text stands before its first token."""
-    before = np.roll(values, 1)
-    before[starts[:-1]] = first
-    return before
+    return docs.select(text_col).mapInArrow(count, "shard long, words binary, word_n binary, pairs binary, pair_n binary") \
+        .groupBy("shard").applyInArrow(store, "shard long, tokens long, types long, words binary, counts binary, bits binary")
+
+
+def train(docs: DataFrame, text_col: str = "text", word_share: float = WORD_SHARE) -> Model:
+    """Count all words and pairs of ``docs``. A null text is empty; no rows give an empty model."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    shards = 1 + size // SHARD_BYTES
+    stored = staged(_counted(docs, text_col, shards), "language_model")
+    tokens, types = stored.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
+    least = max(1, math.ceil(word_share * tokens))
 
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = _joined(batch.column(0), np.int64), _joined(batch.column(1), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[n >= least]), pa.array(n[n >= least])], ["key", "n"])
 
-def train(docs: DataFrame, text_col: str = "text", word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> Model:
-    """Count all words and pairs of ``docs`` and fill the filters. A null text is empty; no rows give an empty model."""
-    vocabulary = staged(_counted(docs, text_col, None), "vocabulary")
-    totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least_word, least_pair = (max(1, math.ceil(share * totals[0])) for share in (word_share, pair_share))
-    # Both lists are bounded: no more words than 1 / word_share can have that share.
-    words = vocabulary.where(F.col("n") >= least_word).toPandas()
+    # No more words than 1 / word_share can have that share.
+    words = stored.select("words", "counts").mapInArrow(common, "key long, n long").toPandas()
     keys, n = words["key"].to_numpy(np.int64).view(np.uint64), words["n"].to_numpy(np.int64)
     order = np.argsort(keys)
-    keys, n = keys[order], n[order]
-    pairs = _counted(docs, text_col, keys).where(F.col("n") >= least_pair).toPandas() if len(keys) else words
-    filters = []
-    for own, counts, least in ((keys, n, least_word), (pairs["key"].to_numpy(np.int64).view(np.uint64), pairs["n"].to_numpy(np.int64), least_pair)):
-        stored = FrequencyFilter(int(FrequencyFilter.steps(counts, least).sum()), least)
-        stored.add(own, counts)
-        filters.append(stored)
-    return Model(int(totals[0]), int(totals[1]), keys, n, *filters, vocabulary)
+    return Model(tokens, types, keys[order], n[order], shards, stored)
+
+
+def _looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each key in the sorted ``known``; 0 if it is not there."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, values[at], 0)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,55 +220,105 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     A null text is empty and has only its end. Repeated rows are scored alike.
     Other columns are ignored; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        Model(model.tokens, model.types, model.common, model.counts, model.words, model.pairs))
+    tokens, types, shards = model.tokens, model.types, model.shards
+    shared = docs.sparkSession.sparkContext.broadcast((model.common, model.counts))
+    block = pa.schema([("block", pa.int64()), ("n", pa.int64()), ("doc_ids", pa.list_(pa.int64())), *((c, pa.binary()) for c in ("starts", "words", "places"))])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts of about ``TOKENS_AT_ONCE`` in a row: their different words, and each token's place among them."""
+        ids, name, doc_ids, runs, lengths, held = WordIds(), None, [], [], [], 0
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, ids = shared.value, WordIds()
-        rest = (m.tokens - m.counts.sum() + 1) / (m.types - len(m.common) + 1) / (m.tokens + 1)
+        def packed() -> pa.RecordBatch:
+            words, places = np.unique(np.concatenate(runs), return_inverse=True)
+            starts = np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
+            return _table([(name, held, doc_ids, starts.astype(np.int64).tobytes(), words.tobytes(), places.astype(np.int32).tobytes())], block)
+
+        for batch in batches:
+            for first, found, starts in id_runs(batch.column(2), ids, END):
+                name = batch.column(0)[first].as_py() if name is None else name
+                doc_ids += batch.column(1).slice(first, len(starts) - 1).to_pylist()
+                runs.append(found)
+                lengths.append(np.diff(starts))
+                held += len(found)
+                if held >= TOKENS_AT_ONCE:
+                    yield packed()
+                    name, doc_ids, runs, lengths, held = None, [], [], [], 0
+        if held:
+            yield packed()
+
+    def wanted(words: np.ndarray, places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Counts of common words, and by shard the places of the other words and the different pairs, with each token's pair."""
+        counts = _looked_up(words, *shared.value)
+        rare = np.flatnonzero(counts == 0)
+        order, rare_at = _by_shard(words[rare], shards)
+        found = words[places]
+        pairs, pair = np.unique(pair_keys(_shifted(found, starts), found), return_inverse=True)
+        by_shard, pairs_at = _by_shard(pairs, shards)
+        rank = np.empty(len(pairs), np.int64)
+        rank[by_shard] = np.arange(len(pairs))
+        return counts, rare[order], rare_at, pairs[by_shard], pairs_at, rank[pair]
+
+    def read(row: dict) -> tuple[np.ndarray, ...]:
+        return np.frombuffer(row["words"], np.uint64), np.frombuffer(row["places"], np.int32), np.frombuffer(row["starts"], np.int64)
+
+    request = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary())])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[] for _ in range(4)]
-            rare: list[np.ndarray] = []
-            for _, found, starts in id_runs(batch.column(2), ids, END):
-                types, place = np.unique(found, return_inverse=True)
-                steps = m.words.probe(types)
-                alone = np.where(steps > 0, m.words.at_least(steps) / (m.tokens + 1), rest)[place]
-                # A context's count is taken at the upper end of its step, so probabilities never add up to over 1.
-                context = m.words.at_least(np.where(steps > 0, steps + 1, 0))[place]
-                context = _shifted(context, starts, m.words.at_least(m.words.probe(np.array([END], np.uint64)) + 1)[0])
-                both = np.flatnonzero((steps[place] > 0) & (context > 0))
-                together = np.zeros(len(found))
-                together[both] = m.pairs.at_least(m.pairs.probe(pair_keys(_shifted(found, starts)[both], found[both])))
-                weight = np.where(context > 0, PAIR_WEIGHT, 0)
-                p = weight * np.minimum(together / np.maximum(context, 1), 1) + (1 - weight) * alone
-
-                at = np.minimum(np.searchsorted(m.common, types), max(0, len(m.common) - 1))
-                common = m.common[at] == types if len(m.common) else np.zeros(len(types), bool)
-                logs = np.where(common, np.log10((m.counts[at] if len(m.common) else 0) + 1.0), 0)
-                known = common[place]
-                for column, values in zip(columns, (np.ones(len(found)), known, logs[place], np.log10(p))):
-                    column.append(sums(values, starts))
-                left = np.concatenate(([0], np.cumsum(~known)))
-                rare += np.split(found[~known].view(np.int64), left[starts[1:-1]])
-            n, known, logs, total = (np.concatenate(c) if c else np.zeros(0) for c in columns)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)),
-                 pa.array(logs), pa.array(total), pa.array(rare, pa.list_(pa.int64()))],
-                ["row", "doc_id", "n_tokens", "common", "logs", "score", "rare"])
-
-    scored = staged(
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
+                words, places, starts = read(row)
+                _, rare, rare_at, pairs, pairs_at, _ = wanted(words, places, starts)
+                rare, pairs = words[rare], _within(pairs)
+                yield _table([
+                    (row["block"], shard, rare[a:b].tobytes(), pairs[c:d].tobytes())
+                    for shard, (a, b, c, d) in enumerate(zip(rare_at, rare_at[1:], pairs_at, pairs_at[1:])) if b > a or d > c], request)
+
+    answer = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("counts", pa.binary()), ("steps", pa.binary())])
+
+    def reply(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        known, counts = _joined(stored["words"], np.uint64), _joined(stored["counts"], np.int64)
+        pairs = FrequencyFilter.of(stored["bits"][0].as_py()) if len(stored) else FrequencyFilter(0, 1)
+        found = _looked_up(_joined(asked["words"], np.uint64), known, counts).astype(np.int64)
+        steps = pairs.probe(_joined(asked["pairs"], np.uint32).astype(np.uint64)).astype(np.uint8)
+        rows, w, p = [], 0, 0
+        for r in asked.select(["block", "shard", "words", "pairs"]).to_pylist():
+            w_end, p_end = w + len(r["words"]) // 8, p + len(r["pairs"]) // 4
+            rows.append((r["block"], r["shard"], found[w:w_end].tobytes(), steps[p:p_end].tobytes()))
+            w, p = w_end, p_end
+        return pa.Table.from_batches([_table(rows, answer)])
+
+    result = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+
+    def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        words, places, starts = read(row)
+        counts, rare, _, _, _, pair = wanted(words, places, starts)
+        answers = answers.sort_by("shard")
+        counts[rare] = _joined(answers["counts"], np.int64)
+        steps = _joined(answers["steps"], np.uint8)[pair].astype(np.int64)
+        n = counts[places]
+        context = _shifted(n, starts, counts[np.searchsorted(words, np.uint64(END))])
+        together = np.where(steps > 0, STEP ** (steps - 1.0), 0)
+        weight = np.where(context > 0, PAIR_WEIGHT, 0)
+        # A new word is as likely as one that was seen once.
+        p = weight * np.minimum(together / np.maximum(context, 1), 1) + (1 - weight) * np.maximum(n, 1) / (tokens + 1)
+        length = np.diff(starts)
+        base = sums(np.log10(n + 1.0), starts) - length * math.log10(tokens + types + 1)
+        return pa.Table.from_arrays([
+            pa.array(row["doc_ids"], pa.int64()), pa.array(length), pa.array(sums(n > 0, starts).astype(np.int64)),
+            pa.array(base), pa.array(sums(np.log10(p), starts))], schema=result)
+
+    texts = staged(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), text_col)
-        .mapInArrow(score_batches, "row long, doc_id long, n_tokens long, common long, logs double, score double, rare array<long>"),
-        "scored")
-    # Words too rare to be broadcast meet their counts in a join; none of them is a hot key.
-    rare = scored.select("row", F.explode("rare").alias("key")).join(model.vocabulary, "key") \
-        .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
-
-    def or_zero(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(0))
-
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("common") + or_zero("rare_known")).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + or_zero("rare_logs") - F.col("n_tokens") * F.lit(math.log10(model.tokens + model.types + 1))).alias("base_score"),
-        "score")
+        .mapInArrow(blocks, "block long, n long, doc_ids array<long>, starts binary, words binary, places binary"), "tokens")
+    # Where far more is scored than was learned from, copies of a shard share its requests.
+    copies = 1 + (texts.agg(F.sum("n")).first()[0] or 0) // (4 * max(tokens, TOKENS_AT_ONCE))
+    asked = texts.mapInArrow(ask, "block long, shard long, words binary, pairs binary") \
+        .withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)))
+    stored = model.stored.select("shard", "words", "counts", "bits", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy"))
+    answers = asked.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy")) \
+        .applyInArrow(reply, "block long, shard long, counts binary, steps binary")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")) \
+        .applyInArrow(finish, "doc_id long, n_tokens long, n_known long, base_score double, score double") \
+        .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
