@@ -68,7 +68,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``doc_id``, ``item_id``, ``matched`` and ``item_windows`` (different windows
     found and in all), ``slot_values`` and ``consistent_values`` (different
     values in the item's slots, and those that the document replaces in one way
-    only). A pair needs ``similarity`` of the windows and of the values.
+    only). A pair needs ``similarity`` of the windows and of the values. Where a
+    document may hold an item several times, the most consistent place counts.
 
     Null and empty texts hold nothing and are found nowhere. An item shorter
     than a window matches only a document that is as short. Rows that repeat an
@@ -88,23 +89,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = (
         docs.select(F.col(id_col).alias("doc_id"), F.posexplode(windows(F.col(text_col), window_words)).alias("place", "window"))
         .join(broadcast_if_small(known), "window")
-        .groupBy("doc_id", "item_id", "at").agg(F.min("place").alias("place"))
-        .groupBy("doc_id", "item_id").agg(F.count("*").alias("matched"), F.mode(F.col("place") - F.col("at")).alias("shift"))
+        .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("ats"))
+        .groupBy("doc_id", "item_id").agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).cast("long").alias("matched"),
+            F.collect_list(F.struct(F.size("ats").alias("n"), "shift")).alias("shifts"))
         .join(broadcast_if_small(totals), "item_id").where(F.col("matched") >= similarity * F.col("item_windows"))
+        # Each place where the item may stand; one with a word put in or left out still has half of the windows at one shift.
+        .withColumn("shifts", F.filter("shifts", lambda s: (s["n"] >= similarity / 2 * F.col("item_windows")) | (s["n"] == F.array_max("shifts")["n"])))
     )
     found = staged(found, "suspects")
 
     wanted = staged(
-        found.join(broadcast_if_small(slots), "item_id").groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "value", (F.col("at") + F.col("shift")).cast("int").alias("place"))).alias("wanted")),
+        found.select("doc_id", "item_id", F.explode("shifts.shift").alias("shift")).join(broadcast_if_small(slots), "item_id").groupBy("doc_id")
+        .agg(F.collect_list(F.struct("item_id", "shift", "value", (F.col("at") + F.col("shift")).cast("int").alias("place"))).alias("wanted")),
         "wanted_slots")
     replaced = _bound(words(F.col("text")), lambda t: F.transform(
-        "wanted", lambda w: F.struct(w["item_id"].alias("item_id"), w["value"].alias("value"), F.get(t, w["place"]).alias("found"))))
+        "wanted", lambda w: F.struct(w["item_id"].alias("item_id"), w["shift"].alias("shift"), w["value"].alias("value"), F.get(t, w["place"]).alias("found"))))
     values = (
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(wanted, "doc_id")
         .select("doc_id", F.explode(replaced).alias("slot")).select("doc_id", "slot.*")
-        .groupBy("doc_id", "item_id", "value").agg(F.count_distinct("found").alias("ways"))
-        .groupBy("doc_id", "item_id").agg(F.count("*").alias("slot_values"), F.count_if(F.col("ways") <= 1).alias("consistent_values"))
+        .groupBy("doc_id", "item_id", "shift", "value").agg(F.count_distinct("found").alias("ways"))
+        .groupBy("doc_id", "item_id", "shift").agg(F.count("*").alias("slot_values"), F.count_if(F.col("ways") <= 1).alias("consistent_values"))
+        .groupBy("doc_id", "item_id").agg(F.max("slot_values").alias("slot_values"), F.max("consistent_values").alias("consistent_values"))
     )
     none = F.lit(0).cast("long")
     return found.join(values, ["doc_id", "item_id"], "left").select(
