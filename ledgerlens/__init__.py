@@ -14,4 +14,4 @@ Layout:
     streaming/  Structured Streaming jobs over a landing folder
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -12,7 +12,8 @@ Plan shape, per profile:
 3. One ``groupBy(customer_id)`` over those small groups adds the partials up
    and picks each window's product winner as an ordered-struct minimum; the
    busiest weekday and daypart are picked per row with ``least`` over
-   ordered structs. The NULL customer is simply one more group.
+   ordered structs. The NULL customer is one more group, whose winners are
+   blanked at the end.
 4. The member tenure is joined on ``customer_id``; that join sees one row
    per customer, never a hot customer's raw rows.
 
@@ -178,6 +179,9 @@ def finish_profile(core: DataFrame, compact: bool = False, windows=WINDOWS, keep
 
 def _finish(core: DataFrame, compact: bool, windows, keep: tuple[str, ...] = ()) -> DataFrame:
     no_weekday = NO_WEEKDAY_COMPACT if compact else NO_WEEKDAY_DEFAULT
+    # Rows without a customer id come from many people, so their winners describe nobody.
+    winners = [*_top_columns(windows, with_category=not compact), "top_weekday", "top_daypart"]
+    core = core.withColumns({c: F.when(F.col("customer_id").isNotNull(), F.col(c)) for c in winners})
     out = core.withColumn("top_weekday_d28", F.coalesce(F.col("top_weekday"), F.lit(no_weekday)))
     out = out.withColumn("top_daypart_d28", F.coalesce(F.col("top_daypart"), F.lit(NO_DAYPART)))
     out = out.withColumn("engagement_d28", engagement(F.col("txn_count_d28"), F.col("txn_count_life")))
@@ -189,7 +193,8 @@ def user_profile(ledger: DataFrame, lines: DataFrame, products: DataFrame, membe
     """One profile row per distinct ledger customer (NULL included) at ``as_of``.
 
     Customers that never transacted are absent; ids missing from the member
-    table stay, with NULL tenure.
+    table stay, with NULL tenure. The NULL customer has measures but no
+    favourite: NULL products and categories, default weekday and daypart.
     """
     as_of = _as_of(as_of)
     core = profile_core(ledger, lines, products, as_of, compact, windows)
@@ -224,9 +229,12 @@ def attach_platform_flags(profile: DataFrame, members: DataFrame) -> DataFrame:
 
 def profile_version_diff(ledger: DataFrame, lines: DataFrame, products: DataFrame, as_of,
                          windows=WINDOWS) -> DataFrame:
-    """(customer, window) pairs where the compact and default profiles pick different products."""
+    """(customer, window) pairs where the compact and default profiles pick different products.
+
+    The NULL customer has no product in either profile and so never differs.
+    """
     as_of = _as_of(as_of)
-    enriched = enrich_with_products(ledger, lines, products)
+    enriched = enrich_with_products(ledger.where(F.col("customer_id").isNotNull()), lines, products)
     compact = top_products(product_usage(enriched, as_of, windows), windows)
     default = top_product_categories(product_category_usage(enriched, as_of, windows), windows)
     names = [n for n, _ in windows]
@@ -241,7 +249,7 @@ def profile_version_diff(ledger: DataFrame, lines: DataFrame, products: DataFram
         + ") as (_wn, default_product, default_category)",
     )
     joined = c_long.join(
-        d_long, c_long["customer_id"].eqNullSafe(d_long["_cid"]) & (c_long["window_name"] == d_long["_wn"]), "inner"
+        d_long, (c_long["customer_id"] == d_long["_cid"]) & (c_long["window_name"] == d_long["_wn"]), "inner"
     )
     return joined.where(~F.col("compact_product").eqNullSafe(F.col("default_product"))).select(
         "customer_id", "window_name", "compact_product", "default_product", "default_category"
@@ -311,9 +319,9 @@ SELECT s.customer_id, {", ".join(summary_cols)}, ten.tenure_days, {", ".join(top
        CAST(s.txn_count_d28 AS DOUBLE) / nullif(s.txn_count_life, 0) AS engagement_d28
 FROM summ s
 LEFT JOIN ten ON s.customer_id = ten.customer_id
-LEFT JOIN tops t ON s.customer_id IS NOT DISTINCT FROM t.customer_id
-LEFT JOIN wdr w ON s.customer_id IS NOT DISTINCT FROM w.customer_id AND w.rk = 1
-LEFT JOIN dpr d ON s.customer_id IS NOT DISTINCT FROM d.customer_id AND d.rk = 1"""
+LEFT JOIN tops t ON s.customer_id = t.customer_id
+LEFT JOIN wdr w ON s.customer_id = w.customer_id AND w.rk = 1
+LEFT JOIN dpr d ON s.customer_id = d.customer_id AND d.rk = 1"""
 
 
 USER_PROFILE_SQL = profile_sql()
@@ -342,6 +350,6 @@ PROFILE_VERSION_DIFF_SQL = f"""WITH c AS ({USER_PROFILE_COMPACT_SQL}), d AS ({US
 pairs AS ({" UNION ALL ".join(
     f"SELECT c.customer_id, '{n}' AS window_name, c.top_product_{n} AS compact_product, "
     f"d.top_product_{n} AS default_product, d.top_category_{n} AS default_category "
-    f"FROM c JOIN d ON c.customer_id IS NOT DISTINCT FROM d.customer_id"
+    f"FROM c JOIN d ON c.customer_id = d.customer_id"
     for n, _ in SQL_WINDOWS)})
 SELECT * FROM pairs WHERE compact_product IS DISTINCT FROM default_product"""

@@ -119,3 +119,25 @@ def test_all_customers_profile(tables):
     assert c3["txn_count_life"] == 0 and c3["points_balance"] == 0 and c3["recency_days"] is None
     assert c3["top_weekday_d28"] == "N/A" and c3["top_daypart_d28"] == "Sem Informação"
     assert c3["engagement_d28"] is None and c3["top_product_life"] is None
+
+
+def test_rows_without_a_customer_have_measures_but_no_favourites(spark, tables):
+    import datetime as dt
+
+    from ledgerlens.plans.history import month_end_profiles
+    from ledgerlens.plans.profile import profile_version_diff
+
+    _, _, products, members = tables
+    rows = [(f"n{k}", None, 10, "2025-03-30 20:00:00", "twitch", dt.datetime(2025, 3, 30, 21)) for k in range(3)]
+    raw = spark.createDataFrame(rows, POINTS_TXN)
+    # Same-named products of two categories: the two profiles would pick different ones.
+    lines = spark.createDataFrame([(1, "n0", "p3", 1, 1.0), (2, "n1", "p4", 1, 1.0), (3, "n2", "p1", 1, 1.0)], TXN_LINES)
+    ledger = normalize_transactions(raw, AS_OF)
+    default = user_profile(ledger, lines, products, members, AS_OF).first().asDict()
+    compact = user_profile(ledger, lines, products, members, AS_OF, compact=True).first().asDict()
+    monthly = month_end_profiles(raw, lines, products, members, [dt.date(2025, 3, 1)]).first().asDict()
+    for found, weekday in ((default, "N/A"), (compact, "-1"), (monthly, "N/A")):
+        assert found["customer_id"] is None and found["txn_count_d7"] == 3 and found["points_balance"] == 30
+        assert {v for c, v in found.items() if c.startswith(("top_product", "top_category"))} == {None}
+        assert (found["tenure_days"], found["top_weekday_d28"], found["top_daypart_d28"]) == (None, weekday, "Sem Informação")
+    assert profile_version_diff(ledger, lines, products, AS_OF).isEmpty()
