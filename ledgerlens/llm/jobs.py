@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    decontamination, exact_dedup, html_text, language_model, mixing, pii, secret_scan, simhash, toxicity,
+    decontamination, exact_dedup, html_text, language_model, mixing, pii, secret_scan, simhash, spelling, toxicity,
+    whitening,
 )
 
 SURROGATE_KEY = "ledgerlens"
@@ -69,3 +70,23 @@ def mixture_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of exact copies and the one that stays."""
     return exact_dedup.exact_duplicates(load(spark, source_dir, "documents"))
+
+
+def whitened_embeddings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every usable embedding.
+
+    Entries are taken in steps of 1/64 and shifted to whole positive numbers
+    first, which makes every sum exact and reruns equal.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = load(spark, source_dir, "embeddings")
+    rows = vectors.select("vec_id", F.when(whitening.usable(F.col("embedding")), steps).alias("embedding"))
+    return whitening.whitening_report(rows)
+
+
+def spelling_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every word of the documents with the more frequent form it is a variant of.
+
+    One in 97 (document, word) pairs gets a typing error first, so that there are known variants to find.
+    """
+    return spelling.spelling_variants(spelling.count_words(load(spark, source_dir, "documents"), typo_every=97))
