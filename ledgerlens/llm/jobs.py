@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    decontamination, exact_dedup, html_text, language_model, mixing, pii, secret_scan, simhash, spelling, toxicity,
+    decontamination, exact_dedup, html_text, language_model, mixing, packing, pii, secret_scan, simhash, spelling, toxicity,
     whitening,
 )
 
@@ -90,3 +92,13 @@ def spelling_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
     One in 97 (document, word) pairs gets a typing error first, so that there are known variants to find.
     """
     return spelling.spelling_variants(spelling.count_words(load(spark, source_dir, "documents"), typo_every=97))
+
+
+def packed_documents_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document with its place in a training sequence and a checksum of its ids.
+
+    The tokenizer's rank file lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = packing.load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.pack(load(spark, source_dir, "documents"), tokenizer)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
