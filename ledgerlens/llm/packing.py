@@ -5,8 +5,8 @@ to end and looks for the cheapest cuts by dynamic programming: a sequence costs
 the padding it needs, and a cut costs little at the end of a document, more at the
 end of a sentence and most inside one. The best start of a sequence that ends at a
 given place is the least value in a sliding window over all places before it, which
-a monotone queue holds ready. Sequences whose length is a power of two need no
-padding; their few possible starts are looked up.
+a monotone queue holds ready. Sequences whose length is a power of two, 128 at
+least, go without padding; their few possible starts are looked up.
 
 Long runs of documents are cut piece by piece: the last sequences of a piece stay
 open until more documents have come, so only a task's last sequence is short.
@@ -30,12 +30,14 @@ WINDOW = 2048
 END_ID = 1
 #: What a cut costs, in tokens of padding, and what each sequence costs, which favours full ones.
 SENTENCE_CUT, WORD_CUT, SEQUENCE = 4, 32, 2
+#: The shortest sequence that may go without padding.
+SHORTEST = 128
 #: Tokens that are cut at once, and how many windows of them wait for what comes next.
 CUT_AT_ONCE, LEFT_OPEN = 1 << 19, 8
 TEXT_AT_ONCE = 1 << 20
 
 #: How the tokenizer splits a text into words.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: A space here always starts a new word, so a text can be tokenized in parts.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SENTENCE_END = re.compile(rb"[.!?][\"')\]]*$")
@@ -68,24 +70,27 @@ def token_marks(tokenizer: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray, n
             np.array([t[:1].isspace() for t in tokens]))
 
 
-def cut_places(ids: np.ndarray, marks: tuple[np.ndarray, np.ndarray, np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a document (with its closing id) may be cut, and what each cut costs.
+def cut_places(ids: np.ndarray, doc_ends: np.ndarray, marks: tuple[np.ndarray, np.ndarray, np.ndarray],
+               gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where documents that lie end to end may be cut, and what each cut costs.
 
-    The last place is its end. No two places are more than ``gap`` ids apart.
+    Each document ends in a closing id, which stays with the id before it. No
+    two places are more than ``gap`` ids apart, nor is the first one from 0.
     """
     stops, lines, spaces = marks
-    words = ids[:-1]
-    after = np.append(spaces[words[1:]], True) if len(words) else np.zeros(0, bool)
-    ends = np.flatnonzero((stops[words] & after) | lines[words]) + 1
-    ends = ends[ends < len(words)]
-    bounds = np.concatenate(([0], ends, [len(ids)]))
+    after = np.append(spaces[ids[1:]], True)
+    after[doc_ends - 1] = True
+    sentence = (stops[ids] & after) | lines[ids]
+    sentence[doc_ends[doc_ends > 1] - 2] = False
+    sentence[doc_ends - 1] = True
+    places = np.flatnonzero(sentence) + 1
+    costs = np.full(len(places), SENTENCE_CUT)
+    costs[np.searchsorted(places, doc_ends)] = 0
+    bounds = np.concatenate(([0], places))
     wide = np.flatnonzero(np.diff(bounds) > gap)
-    inner = [np.arange(bounds[k] + gap, bounds[k + 1], gap) for k in wide]
-    places = np.concatenate((bounds[1:], *inner)).astype(np.int64)
-    costs = np.full(len(places), WORD_CUT, np.int64)
-    costs[: len(ends)], costs[len(ends)] = SENTENCE_CUT, 0
-    order = np.argsort(places, kind="stable")
-    return places[order], costs[order]
+    inner = np.concatenate([np.arange(bounds[k] + gap, bounds[k + 1], gap) for k in wide] or [places[:0]])
+    where = np.searchsorted(places, inner)
+    return np.insert(places, where, inner), np.insert(costs, where, WORD_CUT)
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, window: int) -> list[int]:
@@ -95,7 +100,7 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, window: int) -> list[int]:
     """
     starts = np.concatenate(([0], places))
     exact = defaultdict(list)
-    for power in range(window.bit_length()):
+    for power in range(SHORTEST.bit_length() - 1, window.bit_length()):
         wanted = starts - (1 << power)
         found = np.minimum(np.searchsorted(starts, wanted), len(starts) - 1)
         hits = np.flatnonzero(starts[found] == wanted)
@@ -110,10 +115,9 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, window: int) -> list[int]:
             queue.popleft()
         start = queue[0]
         least = keys[start] + window - place
-        if end in exact:
-            for other in exact[end]:
-                if total[other] < least:
-                    least, start = total[other], other
+        for other in exact.get(end, ()):
+            if total[other] < least:
+                least, start = total[other], other
         total[end], came[end] = least + cost[end], start
         key = keys[end] = total[end] + place
         while queue and keys[queue[-1]] > key:
@@ -132,23 +136,19 @@ class Packer:
     def __init__(self, marks: tuple[np.ndarray, np.ndarray, np.ndarray], window: int):
         self.marks, self.window = marks, window
         self.docs: list[tuple[object, np.ndarray, int]] = []  # id, token ids, how many of them are given out
-        self.places: list[np.ndarray] = []
-        self.costs: list[np.ndarray] = []
         self.size = self.sequence = 0
 
     def add(self, doc_id: object, ids: np.ndarray) -> None:
-        places, costs = cut_places(ids, self.marks, max(1, self.window // 8))
         self.docs.append((doc_id, ids, 0))
-        self.places.append(places + self.size)
-        self.costs.append(costs)
         self.size += len(ids)
 
     def pieces(self, finished: bool) -> Iterator[tuple]:
         """(document, start, ids, length of the document, sequence, offset) for all settled sequences."""
         if not self.docs:
             return
-        places, costs = np.concatenate(self.places), np.concatenate(self.costs)
-        cuts = best_cuts(places, costs, self.window)
+        waiting = [ids[start:] for _, ids, start in self.docs]
+        places = cut_places(np.concatenate(waiting), np.cumsum([len(w) for w in waiting]), self.marks, max(1, self.window // 8))
+        cuts = best_cuts(*places, self.window)
         if not finished:
             cuts = [c for c in cuts if c <= self.size - LEFT_OPEN * self.window]
         place = offset = doc = 0
@@ -161,9 +161,7 @@ class Packer:
                 self.docs[doc] = doc_id, ids, start + length
                 doc += start + length == len(ids)
             self.sequence, offset = self.sequence + 1, 0
-        left = places > place
-        self.docs, self.places, self.costs = self.docs[doc:], [places[left] - place], [costs[left]]
-        self.size -= place
+        self.docs, self.size = self.docs[doc:], self.size - place
 
 
 def pack(docs: DataFrame, tokenizer: tiktoken.Encoding, id_col: str = "doc_id", text_col: str = "text",
