@@ -5,8 +5,9 @@ how often it holds the first group, then the second, and so on, so a leaf holds
 the words made of the same letters. One inserted, deleted or replaced letter
 changes these counts by one surplus and one deficit at most. A search for the
 words near another one goes down the trie depth first and spends this budget
-where a branch's count differs from its own; the words of the leaves it reaches
-are then compared letter by letter.
+where a branch's count differs from its own, the surplus first, so that each pair of
+words is met from one side only; the words of the leaves it reaches are then
+compared letter by letter.
 
 One edit leaves the first two or the last two letters as they are, so there is a
 trie for each such beginning and each such ending, and a word stands in two. Where
@@ -20,6 +21,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,10 @@ MIN_LETTERS = 5
 MIN_COUNT = 3
 #: A form has to be this many times as frequent as its variant.
 LEAD = 2
-SUBTREE_WORDS = 10_000
+SUBTREE_WORDS = 20_000
 SEARCHED_AT_ONCE = 20_000
-LEAF_WORDS = 8
-COUNTED_AT_ONCE = 300_000
+LEAF_WORDS = 16
+COUNTED_AT_ONCE = 600_000
 
 #: Plain letters each have a level, those that tell most words apart first; accented ones share some.
 LETTERS = "eaoitnrslducmphgbfvykwjxzq"
@@ -71,8 +73,20 @@ def one_edit_apart(a: str, b: str) -> bool:
         a, b = b, a
     if len(a) - len(b) > 1 or a == b:
         return False
+    if len(a) == len(b):
+        return sum(map(ne, a, b)) == 1
     same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
-    return a[same + 1 :] == b[same + (len(a) == len(b)) :]
+    return a[same + 1 :] == b[same:]
+
+
+def letter_blocks(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Up to three letters after the second one and as many from the end, as numbers, and how many such letters count.
+
+    The two blocks of a word never overlap, so one edit leaves one of them as it is.
+    """
+    blocks = "".join(w[2:5].ljust(4, "\0") + w[:-4:-1].ljust(4, "\0") for w in words)
+    lengths = np.minimum([(len(w) - 2) // 2 for w in words], 3)
+    return np.frombuffer(blocks.encode("latin-1"), "<u4").reshape(-1, 2), lengths
 
 
 class CountTrie:
@@ -84,6 +98,7 @@ class CountTrie:
     def __init__(self, words: list[str], top: int = 0):
         counts = letter_counts(words)
         self.words, self.top, self.base = words, top, int(counts.max(initial=0)) + 3
+        self.blocks, self.lengths = letter_blocks(words)
         node, self.levels = np.zeros(len(words), np.int64), []
         for level in range(top, LEVELS):
             keys, node = np.unique(node * self.base + counts[:, level] + 1, return_inverse=True)
@@ -97,14 +112,15 @@ class CountTrie:
              at_once: int = SEARCHED_AT_ONCE) -> Iterator[tuple[int, int]]:
         """Pairs (place in ``words``, place in the trie) one edit apart, within what is left of the budgets.
 
+        Of two words that stand in the trie and are both searched for, only one finds the other.
         Branches wait on a stack, many searches at a time; a large bundle is cut in two, so memory stays bounded.
         """
         if not words or not self.words:
             return
-        counts, start = letter_counts(words), np.zeros(len(words), np.int64)
+        counts, known, start = letter_counts(words), letter_blocks(words), np.zeros(len(words), np.int64)
         if self.top == LEVELS:  # All words have the same counts.
             self.levels = [(start[:1], np.arange(len(self.words)), np.array([0, len(self.words)]))]
-            yield from self._verified(0, words, np.arange(len(words)), start, at_once)
+            yield from self._verified(0, words, known, np.arange(len(words)), start, surplus, at_once)
             return
         waiting = [(0, np.arange(len(words)), start, surplus, deficit)]
         while waiting:
@@ -119,27 +135,31 @@ class CountTrie:
                 place = np.minimum(np.searchsorted(keys, own + change), len(keys) - 1)
                 left_more, left_less = more - max(change, 0), less - max(-change, 0)
                 hit = (keys[place] == own + change) & (left_more >= 0) & (left_less >= 0)
+                hit &= (change >= 0) | (more == 0)
                 found.append((who[hit], place[hit], left_more[hit], left_less[hit]))
             who, node, more, less = (np.concatenate(x) for x in zip(*found))
             leaf = starts[node + 1] - starts[node] <= LEAF_WORDS
             if depth + 1 == len(self.levels):
                 leaf[:] = True
-            yield from self._verified(depth, words, who[leaf], node[leaf], at_once)
+            yield from self._verified(depth, words, known, who[leaf], node[leaf], more[leaf], at_once)
             if not leaf.all():
                 waiting.append((depth + 1, *(x[~leaf] for x in (who, node, more, less))))
 
-    def _verified(self, depth: int, words: list[str], who: np.ndarray, node: np.ndarray,
-                  at_once: int) -> Iterator[tuple[int, int]]:
+    def _verified(self, depth: int, words: list[str], known: tuple[np.ndarray, np.ndarray], who: np.ndarray,
+                  node: np.ndarray, more: np.ndarray, at_once: int) -> Iterator[tuple[int, int]]:
         """Pairs one edit apart among searches and the words of the leaves they have reached."""
         _, order, starts = self.levels[depth]
-        sizes = starts[node + 1] - starts[node]
+        (blocks, lengths), sizes = known, starts[node + 1] - starts[node]
         before = np.concatenate(([0], np.cumsum(sizes)))
         for first in range(0, int(before[-1]), at_once * LEAF_WORDS):
             pair = np.arange(first, min(first + at_once * LEAF_WORDS, before[-1]))
             search = np.searchsorted(before, pair, side="right") - 1
             a, b = who[search], order[starts[node[search]] + pair - before[search]]
-            for x, y in zip(a.tolist(), b.tolist()):
-                if one_edit_apart(words[x], self.words[y]):
+            counted = (np.uint32(1) << (8 * np.minimum(lengths[a], self.lengths[b])).astype(np.uint32)) - np.uint32(1)
+            likely = (((blocks[a] ^ self.blocks[b]) & counted[:, None]) == 0).any(axis=1)
+            for x, y, same in zip(a[likely].tolist(), b[likely].tolist(), more[search[likely]].tolist()):
+                # Words whose counts have agreed so far meet from both sides.
+                if (not same or words[x] < self.words[y]) and one_edit_apart(words[x], self.words[y]):
                     yield x, y
 
 
@@ -205,29 +225,30 @@ def near_words(words: DataFrame, subtree_words: int = SUBTREE_WORDS) -> DataFram
     levels = _subtree_levels(placed, subtree_words)
     path = F.concat_ws(".", "trie", *(level_count(k, F.col("word")) for k in range(levels)))
     leaves = placed.select("word", "n", path.alias("trie"))
-    searches = placed.select("word", "trie", F.lit(1).alias("surplus"), F.lit(1).alias("deficit"))
+    searches = placed.select("word", "n", "trie", F.lit(1).alias("surplus"), F.lit(1).alias("deficit"))
     for level in range(levels):
         count = level_count(level, F.col("word"))
         steps = F.array(*(
             F.struct(F.concat_ws(".", "trie", count + change).alias("trie"), (count + change).alias("count"),
                      (F.col("surplus") - max(change, 0)).alias("surplus"), (F.col("deficit") - max(-change, 0)).alias("deficit"))
             for change in (0, 1, -1)))
-        searches = searches.select("word", F.explode(steps).alias("s")).select("word", "s.*") \
-            .where("surplus >= 0 AND deficit >= 0 AND count >= 0").drop("count")
+        searches = searches.select("word", "n", F.explode(steps).alias("s")).select("word", "n", "s.*") \
+            .where("surplus >= 0 AND deficit >= 0 AND count >= 0 AND (deficit = 1 OR surplus = 0)").drop("count")
 
     def search(searched: pa.Table, held: pa.Table) -> pa.Table:
         best: dict[str, tuple[int, str]] = {}
         times: dict[str, int] = defaultdict(int)
         if len(held) and len(searched):
-            mine, theirs, n = searched["word"].to_pylist(), held["word"].to_pylist(), held["n"].to_pylist()
+            mine, theirs = searched["word"].to_pylist(), held["word"].to_pylist()
+            my_n, their_n = searched["n"].to_pylist(), held["n"].to_pylist()
             budgets = (searched[c].to_numpy() for c in ("surplus", "deficit"))
             by_ending = not searched["trie"][0].as_py().startswith("^")
             for a, b in CountTrie(theirs, levels).near(mine, *budgets):
                 if by_ending and mine[a][:2] == theirs[b][:2]:
                     continue  # Found by their beginning.
-                word, rank = mine[a], (-n[b], theirs[b])
-                times[word] += 1
-                best[word] = min(best.get(word, rank), rank)
+                for word, rank in ((mine[a], (-their_n[b], theirs[b])), (theirs[b], (-my_n[a], mine[a]))):
+                    times[word] += 1
+                    best[word] = min(best.get(word, rank), rank)
         return pa.table({"word": pa.array(times.keys(), pa.string()), "n_near": pa.array(times.values(), pa.int64()),
                          "less": pa.array([best[w][0] for w in times], pa.int64()),
                          "near": pa.array([best[w][1] for w in times], pa.string())})
