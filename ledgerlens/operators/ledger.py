@@ -28,7 +28,6 @@ from ledgerlens.functions.timeframes import (
     weekday_of,
 )
 from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.session import work_dir
 
 LEDGER_COLUMNS = ("txn_id", "customer_id", "points", "created_at", "source_system", "ingested_at")
 _TIE_ORDER = ("ingested_at", "customer_id", "points", "created_at", "source_system")
@@ -48,24 +47,6 @@ def dedup_ledger(raw: DataFrame) -> DataFrame:
     return raw.groupBy("txn_id").agg(first_arrival()).select("txn_id", "first.*").select(*LEDGER_COLUMNS)
 
 
-def narrow_to_window(raw: DataFrame, as_of: str | AsOf, days: int = 28, max_ids: int = 5_000_000) -> DataFrame:
-    """Raw rows of all transactions that have some copy dated in the trailing window.
-
-    Copies of one transaction can differ in their dates, so all copies of such
-    a transaction stay for ``dedup_ledger`` to choose from. Reports on the
-    window then shuffle only these rows instead of the whole history. The ids
-    are shipped as 64-bit hashes (up to 5 million, 80 MB); an id that shares
-    a hash merely stays in. Beyond the bound ``raw`` comes back as it is.
-    """
-    dated = in_window(parse_event_date(F.col("created_at")), _as_of(as_of), days)
-    work_dir(raw.sparkSession)
-    ids = raw.where(dated).select(F.xxhash64("txn_id").alias("_id")).distinct().checkpoint(eager=True)
-    shipped = broadcast_if_small(ids, max_ids)
-    if shipped is ids:
-        return raw
-    return raw.join(shipped, F.xxhash64(raw["txn_id"]) == shipped["_id"], "left_semi")
-
-
 def drop_seen(batch: DataFrame, seen_ids: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Rows of ``batch`` whose ``txn_id`` is not among ``seen_ids``.
 

@@ -63,7 +63,7 @@ def distinct_lines_by_txn(lines: DataFrame) -> DataFrame:
     ).drop("_first_line")
 
 
-def enrich_with_products(ledger: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_with_products(ledger: DataFrame, lines: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per ledger transaction line, keeping lineless transactions.
 
     ``ledger`` is the normalized ledger; ``lines`` the raw lines (copies are
@@ -71,17 +71,18 @@ def enrich_with_products(ledger: DataFrame, lines: DataFrame, products: DataFram
     Product ids match exactly: '' and NULL never match. Besides the product
     columns the result carries ``quantity``, the ``product_matched`` flag and
     ``txn_primary``, true on exactly one row per transaction, so per-
-    transaction measures can be taken from the line-level rows.
+    transaction measures can be taken from the line-level rows. ``keep`` names
+    further ledger columns to carry along.
     """
     extra = [c for c in ("age_days", "ingested_at") if c in ledger.columns]
-    tx = ledger.select("txn_id", "customer_id", "points", "event_date", "weekday", "daypart", *extra)
+    tx = ledger.select("txn_id", "customer_id", "points", "event_date", "weekday", "daypart", *extra, *keep)
     joined = tx.join(distinct_lines_by_txn(lines), "txn_id", "left")
     return joined.join(catalogue(products), "product_id", "left").select(
         "txn_id", "customer_id", "points", "event_date", *[c for c in extra if c == "age_days"],
         "line_id", "product_id", "product_name", "product_category", "quantity",
         F.coalesce(F.col("product_matched"), F.lit(False)).alias("product_matched"),
         F.coalesce(F.col("line_rank") == 1, F.lit(True)).alias("txn_primary"),
-        "weekday", "daypart", *[c for c in extra if c == "ingested_at"],
+        "weekday", "daypart", *[c for c in extra if c == "ingested_at"], *keep,
     )
 
 

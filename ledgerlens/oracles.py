@@ -5,8 +5,8 @@ them by job name. Every statement reads the raw source tables registered as
 views under their own names.
 """
 
-from ledgerlens.operators import habits, ledger, members, products, quality, redemptions, reports
-from ledgerlens.plans import history, profile, retention
+from ledgerlens.operators import breakdown, habits, ledger, member_states, members, products, quality, redemptions, reports, spans
+from ledgerlens.plans import erasure, history, profile, retention
 from ledgerlens.streaming import ledger_stream
 
 ORACLE_SQL: dict[str, str] = {
@@ -81,9 +81,15 @@ ORACLE_SQL: dict[str, str] = {
     "streaming_daily_activity": ledger_stream.STREAMING_DAILY_ACTIVITY_SQL,
     "streaming_profile_refresh": ledger_stream.STREAMING_PROFILE_REFRESH_SQL,
     "streaming_member_changes": ledger_stream.STREAMING_MEMBER_CHANGES_SQL,
+    "streaming_viewer_sessions": ledger_stream.STREAMING_VIEWER_SESSIONS_SQL,
     "redemption_basket_pairs": redemptions.REDEMPTION_BASKET_PAIRS_SQL,
     "points_ageing": redemptions.POINTS_AGEING_SQL,
     "item_recommendations": redemptions.ITEM_RECOMMENDATIONS_SQL,
+    "ledger_member_states": member_states.LEDGER_MEMBER_STATES_SQL,
+    "redemption_lead_up": spans.REDEMPTION_LEAD_UP_SQL,
+    "earning_bursts": spans.EARNING_BURSTS_SQL,
+    "activity_breakdown": breakdown.ACTIVITY_BREAKDOWN_SQL,
+    "member_erasure": erasure.MEMBER_ERASURE_SQL,
     "churn_risk": retention.CHURN_RISK_SQL,
     "churn_training_set": retention.CHURN_TRAINING_SET_SQL,
     "profile_feature_drift": retention.PROFILE_FEATURE_DRIFT_SQL,

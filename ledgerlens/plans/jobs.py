@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeframes import AsOf
-from ledgerlens.operators import habits, ledger, members, products, quality, redemptions, reports
+from ledgerlens.operators import breakdown, habits, ledger, member_states, members, products, quality, redemptions, reports, spans
 from ledgerlens.operators.segments import customer_segments
-from ledgerlens.plans import history, profile, retention
+from ledgerlens.plans import audience, dated_ledger, erasure, history, profile, retention
 from ledgerlens.plans.tables import read_table, table_location, write_table
 from ledgerlens.sources import ingest
 from ledgerlens.sources.readers import (
@@ -41,9 +41,9 @@ def _ledger(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame
 
 
 def _recent_ledger(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """The normalized ledger of transactions that may lie in the last 28 days."""
-    at = AsOf.parse(as_of)
-    return ledger.normalize_transactions(ledger.narrow_to_window(load_points_txn(spark, base_dir), at), at)
+    """The normalized ledger's rows of the last 28 days, from the table that keeps it by month."""
+    dated = dated_ledger.dated_ledger(spark, load_points_txn(spark, base_dir), table_location(spark, base_dir, "dated_ledger"))
+    return dated_ledger.recent_transactions(dated, as_of)
 
 
 def _enriched(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -405,9 +405,9 @@ def monthly_active_customers_job(spark: SparkSession, base_dir: str, as_of=REPOR
 def customer_daily_rollup_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Per customer and day rollup, written partitioned by event date."""
     path = table_location(spark, base_dir, "customer_daily_rollup")
-    write_table(reports.customer_daily_rollup(_ledger(spark, base_dir, as_of)), path, partition_by=["event_date"],
-                cluster=True, replace_all=True)
-    return read_table(spark, path).select(
+    rollup = reports.customer_daily_rollup(_ledger(spark, base_dir, as_of))
+    write_table(rollup, path, partition_by=["event_date"], cluster=True, replace_all=True)
+    return read_table(spark, path, rollup.schema).select(
         "customer_id", "event_date", "txn_count", "credits", "debits", "points_sum"
     )
 
@@ -527,6 +527,43 @@ def item_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                             load_shop_lines(spark, base_dir), load_products(spark, base_dir))
 
 
+# --- activity around single moments ----------------------------------------------
+
+def ledger_member_states_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each transaction with the member's connected channels as they were at that moment."""
+    versions = members.member_history(load_members(spark, base_dir), load_member_changes(spark, base_dir))
+    return member_states.ledger_member_states(_ledger(spark, base_dir, as_of), versions)
+
+
+def redemption_lead_up_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """What each customer did in the half hour before redeeming points."""
+    return spans.redemption_lead_up(_ledger(spark, base_dir, as_of))
+
+
+def earning_bursts_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Each customer's densest ten minutes of earning points."""
+    return spans.earning_bursts(_ledger(spark, base_dir, as_of))
+
+
+def activity_breakdown_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Activity by source system, weekday and product category with every subtotal."""
+    return breakdown.activity_breakdown(products.enrich_with_products(
+        _ledger(spark, base_dir, as_of), load_txn_lines(spark, base_dir), load_products(spark, base_dir), keep=("source_system",)))
+
+
+def audience_reach_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customers in every span of months, from a table of daily summaries."""
+    dated = dated_ledger.dated_ledger(spark, load_points_txn(spark, base_dir), table_location(spark, base_dir, "dated_ledger"))
+    return audience.audience_reach(audience.write_daily_audience(spark, dated, table_location(spark, base_dir, "daily_audience")))
+
+
+def member_erasure_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all tables without the ids of deleted members and return the cleaned ledger."""
+    return erasure.erase_members(
+        spark, load_points_txn(spark, base_dir), load_shop_lines(spark, base_dir), load_members(spark, base_dir),
+        load_member_changes(spark, base_dir), table_location(spark, base_dir, "without_erased_members"))
+
+
 # --- retention ------------------------------------------------------------------
 
 def churn_risk_job(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -558,8 +595,10 @@ def churn_model_job(spark: SparkSession, base_dir: str, held_out: str = LAST_LAB
     labelled = churn_training_set_job(spark, base_dir, held_out)
     day = F.lit(held_out).cast("date")
     path = f"{table_location(spark, base_dir, 'churn_model')}/before={held_out}"
-    if not history.path_exists(spark, f"{path}/stages"):
+    finished = f"{path}_finished"
+    if not history.path_exists(spark, f"{finished}/_SUCCESS"):  # A stopped save leaves a folder without this marker.
         retention.fit_churn_model(labelled.where(F.col("snapshot_date") < day)).write().overwrite().save(path)
+        write_table(spark.createDataFrame([(held_out,)], "held_out string"), finished)
     model = retention.PipelineModel.load(path)
     later = retention.active_customers(profile_history_monthly_job(spark, base_dir)).where(F.col("snapshot_date") > day)
     rows = labelled.where(F.col("snapshot_date") == day).unionByName(later.withColumn("churned", F.lit(None).cast("int")))

@@ -48,11 +48,11 @@ def ingest_ledger(spark: SparkSession, raw: DataFrame, clean_path: str, quaranti
     split = split_ledger(raw)
     staged_path = f"{quarantine_path}_staged"
     write_table(split, staged_path)
-    staged = read_table(spark, staged_path)
+    staged = read_table(spark, staged_path, split.schema)
     write_table(accepted_rows(staged), clean_path, partition_by=["event_date"], cluster=True, replace_all=True)
     write_table(rejected_rows(staged), quarantine_path)
-    clean = read_table(spark, clean_path).select(*LEDGER_COLUMNS, "event_ts", "event_date")
-    return clean, read_table(spark, quarantine_path)
+    clean = read_table(spark, clean_path, accepted_rows(split).schema).select(*LEDGER_COLUMNS, "event_ts", "event_date")
+    return clean, read_table(spark, quarantine_path, rejected_rows(split).schema)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, raw_ledger: DataFrame, products: DataFrame,

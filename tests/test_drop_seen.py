@@ -2,7 +2,6 @@
 
 import pytest
 
-from ledgerlens.operators import ledger
 from ledgerlens.operators.ledger import drop_seen
 
 
@@ -14,18 +13,3 @@ def test_drop_seen(spark, bound):
     seen = spark.createDataFrame([("b",), ("x",), ("b",)], "txn_id string")
     got = sorted(tuple(r) for r in drop_seen(batch, seen, bound).collect())
     assert got == [("a", "c1"), ("c", None)]
-
-
-def test_narrowing_keeps_all_copies_of_recent_transactions(spark):
-    """Copies of one transaction with different dates: the first arrival decides, whether its date is recent or not."""
-    rows = [("old", "2025-01-01", 1), ("recent", "2025-12-30", 1), ("was-old", "2025-01-01", 1), ("was-old", "2025-12-30", 2),
-            ("was-recent", "2025-12-30", 1), ("was-recent", "2025-01-01", 2), ("undated", None, 1)]
-    raw = spark.createDataFrame(rows, "txn_id string, created_at string, day int").selectExpr(
-        "txn_id", "'c' AS customer_id", "1L AS points", "created_at", "'twitch' AS source_system",
-        "CAST(concat('2025-12-0', day) AS TIMESTAMP_NTZ) AS ingested_at")
-    as_of = "2025-12-31 12:00:00"
-    narrow = ledger.narrow_to_window(raw, as_of)
-    assert sorted(r.txn_id for r in narrow.collect()) == ["recent", "was-old", "was-old", "was-recent", "was-recent"]
-    for source in (raw, narrow, ledger.narrow_to_window(raw, as_of, max_ids=1)):
-        recent = ledger.trailing_window_transactions(ledger.normalize_transactions(source, as_of), as_of)
-        assert sorted(r.txn_id for r in recent.collect()) == ["recent", "was-recent"]

@@ -29,6 +29,24 @@ def test_stream_goes_on_after_files_without_new_rows(spark, tmp_path):
     assert sorted(r.txn_id for r in found.collect()) == ["t1", "t2"]
 
 
+@pytest.mark.parametrize("job", [stream_customer_balances, ledger_stream.stream_daily_activity, ledger_stream.stream_viewer_sessions])
+def test_refreshed_tables_start_empty(spark, tmp_path, job):
+    """The first file has no rows, the second one has some."""
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/table"
+    counts = []
+    for rows in ([], [row("t1")]):
+        ledger(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        counts.append(job(spark, landing, root).count())
+    assert counts == [0, 1]
+
+
+def test_ledger_with_nothing_to_accept(spark, tmp_path):
+    kept, rejected = ingest_ledger(spark, ledger(spark, [row("t1", created="N/A")]), f"{tmp_path}/clean", f"{tmp_path}/bad")
+    assert (kept.count(), rejected.count()) == (0, 1)
+    kept, rejected = ingest_ledger(spark, ledger(spark, []), f"{tmp_path}/none", f"{tmp_path}/none_bad")
+    assert (kept.count(), rejected.count()) == (0, 0)
+
+
 def test_stream_counts_a_batch_once_after_a_stop(spark, tmp_path, monkeypatch):
     """Stopped after its rows had landed, a batch runs again; a copy in a later file changes nothing."""
     landing, root = f"{tmp_path}/landing", f"{tmp_path}/table"
