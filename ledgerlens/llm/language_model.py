@@ -25,7 +25,7 @@ from ledgerlens.llm.words import WordIds, id_runs, sums
 
 # Words with this share of all tokens, at most a million, go to every worker; the others are looked up in their shard.
 WORD_SHARE = 1e-6
-SHARD_BYTES = 1_500_000
+SHARD_BYTES = 6_000_000
 STEP = 1.3
 PROBES = 4
 BITS_PER_ENTRY = 12
@@ -122,9 +122,33 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
 
-def _within(pairs: np.ndarray) -> np.ndarray:
-    """What tells pairs of one shard apart: two are taken for one far less often than the filter errs."""
-    return pairs.astype(np.uint32)
+def _pairs_by_shard(pairs: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``pairs`` by shard and 32-bit key, these keys in order, and where each shard starts.
+
+    The key tells the pairs of a shard apart: two are taken for one far less often than the filter errs.
+    """
+    shard, key = (pairs >> np.uint64(32)) % np.uint64(shards), pairs & np.uint64(0xFFFFFFFF)
+    both = (shard << np.uint64(32)) | key
+    order = np.argsort(both)
+    return order, key[order].astype(np.uint32), np.searchsorted(both[order] >> np.uint64(32), np.arange(shards + 1, dtype=np.uint64))
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit numbers as their first bytes, then their second ones and so on, which compresses small numbers well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(stored: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(stored, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _sorted_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Sorted 32-bit keys from each value of a column that holds their differences."""
+    return [np.cumsum(_from_planes(v), dtype=np.uint32) for v in column.to_pylist()]
+
+
+def _differences(keys: np.ndarray) -> bytes:
+    return _planes(np.diff(keys, prepend=np.uint32(0)))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,15 +172,14 @@ def _counted(docs: DataFrame, text_col: str, shards: int) -> DataFrame:
         ids, words, pairs, held = WordIds(), [], [], 0
 
         def counted() -> pa.RecordBatch:
-            sides = []
-            for found in (words, pairs):
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
-                order, starts = _by_shard(keys, shards)
-                sides.append((keys[order], n[order], starts))
-            (w, w_n, w_at), (p, p_n, p_at) = sides
-            p = _within(p)
+            w, w_n = np.unique(np.concatenate(words), return_counts=True)
+            order, w_at = _by_shard(w, shards)
+            w, w_n = w[order], w_n[order]
+            p, p_n = np.unique(np.concatenate(pairs), return_counts=True)
+            order, p, p_at = _pairs_by_shard(p, shards)
+            p_n = p_n[order]
             return _table([
-                (k, w[a:b].tobytes(), w_n[a:b].tobytes(), p[c:d].tobytes(), p_n[c:d].astype(np.uint32).tobytes())
+                (k, w[a:b].tobytes(), _planes(w_n[a:b]), _differences(p[c:d]), _planes(p_n[c:d]))
                 for k, (a, b, c, d) in enumerate(zip(w_at, w_at[1:], p_at, p_at[1:])) if b > a or d > c], partial)
 
         for batch in batches:
@@ -173,8 +196,9 @@ def _counted(docs: DataFrame, text_col: str, shards: int) -> DataFrame:
     full = pa.schema([("shard", pa.int64()), ("tokens", pa.int64()), ("types", pa.int64()), *((c, pa.binary()) for c in ("words", "counts", "bits"))])
 
     def store(group: pa.Table) -> pa.Table:
-        words, counts = _summed(_joined(group["words"], np.uint64), _joined(group["word_n"], np.int64))
-        pairs, n = _summed(_joined(group["pairs"], np.uint32), _joined(group["pair_n"], np.uint32))
+        word_n, pair_n = (np.concatenate([_from_planes(v) for v in group[c].to_pylist()]) for c in ("word_n", "pair_n"))
+        words, counts = _summed(_joined(group["words"], np.uint64), word_n)
+        pairs, n = _summed(np.concatenate(_sorted_keys(group["pairs"])), pair_n)
         stored = FrequencyFilter(int(FrequencyFilter.steps(n, 1).sum()), 1)
         stored.add(pairs.astype(np.uint64), n)
         return pa.Table.from_batches([_table(
@@ -229,9 +253,14 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         ids, name, doc_ids, runs, lengths, held = WordIds(), None, [], [], [], 0
 
         def packed() -> pa.RecordBatch:
-            words, places = np.unique(np.concatenate(runs), return_inverse=True)
+            words, places, times = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+            # Frequent words come first, so most places are small numbers.
+            order = np.argsort(-times, kind="stable")
+            rank = np.empty(len(words), np.int64)
+            rank[order] = np.arange(len(words))
+            words, places = words[order], rank[places]
             starts = np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
-            return _table([(name, held, doc_ids, starts.astype(np.int64).tobytes(), words.tobytes(), places.astype(np.int32).tobytes())], block)
+            return _table([(name, held, doc_ids, starts.astype(np.int64).tobytes(), words.tobytes(), _planes(places))], block)
 
         for batch in batches:
             for first, found, starts in id_runs(batch.column(2), ids, END):
@@ -253,13 +282,13 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         order, rare_at = _by_shard(words[rare], shards)
         found = words[places]
         pairs, pair = np.unique(pair_keys(_shifted(found, starts), found), return_inverse=True)
-        by_shard, pairs_at = _by_shard(pairs, shards)
+        by_shard, keys, pairs_at = _pairs_by_shard(pairs, shards)
         rank = np.empty(len(pairs), np.int64)
         rank[by_shard] = np.arange(len(pairs))
-        return counts, rare[order], rare_at, pairs[by_shard], pairs_at, rank[pair]
+        return counts, rare[order], rare_at, keys, pairs_at, rank[pair]
 
     def read(row: dict) -> tuple[np.ndarray, ...]:
-        return np.frombuffer(row["words"], np.uint64), np.frombuffer(row["places"], np.int32), np.frombuffer(row["starts"], np.int64)
+        return np.frombuffer(row["words"], np.uint64), _from_planes(row["places"]), np.frombuffer(row["starts"], np.int64)
 
     request = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary())])
 
@@ -269,9 +298,9 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                 row = batch.slice(k, 1).to_pylist()[0]
                 words, places, starts = read(row)
                 _, rare, rare_at, pairs, pairs_at, _ = wanted(words, places, starts)
-                rare, pairs = words[rare], _within(pairs)
+                rare = words[rare]
                 yield _table([
-                    (row["block"], shard, rare[a:b].tobytes(), pairs[c:d].tobytes())
+                    (row["block"], shard, rare[a:b].tobytes(), _differences(pairs[c:d]))
                     for shard, (a, b, c, d) in enumerate(zip(rare_at, rare_at[1:], pairs_at, pairs_at[1:])) if b > a or d > c], request)
 
     answer = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("counts", pa.binary()), ("steps", pa.binary())])
@@ -280,7 +309,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         known, counts = _joined(stored["words"], np.uint64), _joined(stored["counts"], np.int64)
         pairs = FrequencyFilter.of(stored["bits"][0].as_py()) if len(stored) else FrequencyFilter(0, 1)
         found = _looked_up(_joined(asked["words"], np.uint64), known, counts).astype(np.int64)
-        steps = pairs.probe(_joined(asked["pairs"], np.uint32).astype(np.uint64)).astype(np.uint8)
+        steps = pairs.probe(np.concatenate(_sorted_keys(asked["pairs"])).astype(np.uint64)).astype(np.uint8)
         rows, w, p = [], 0, 0
         for r in asked.select(["block", "shard", "words", "pairs"]).to_pylist():
             w_end, p_end = w + len(r["words"]) // 8, p + len(r["pairs"]) // 4
@@ -298,7 +327,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         counts[rare] = _joined(answers["counts"], np.int64)
         steps = _joined(answers["steps"], np.uint8)[pair].astype(np.int64)
         n = counts[places]
-        context = _shifted(n, starts, counts[np.searchsorted(words, np.uint64(END))])
+        context = _shifted(n, starts, counts[np.flatnonzero(words == np.uint64(END))[0]])
         together = np.where(steps > 0, STEP ** (steps - 1.0), 0)
         weight = np.where(context > 0, PAIR_WEIGHT, 0)
         # A new word is as likely as one that was seen once.
