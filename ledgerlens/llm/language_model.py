@@ -122,15 +122,17 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
 
-def _pairs_by_shard(pairs: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts ``pairs`` by shard and 32-bit key, these keys in order, and where each shard starts.
+def _placed(pairs: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each pair, followed by the 32 bits that tell it apart there.
 
-    The key tells the pairs of a shard apart: two are taken for one far less often than the filter errs.
+    Two pairs of a shard are taken for one far less often than the filter errs.
     """
-    shard, key = (pairs >> np.uint64(32)) % np.uint64(shards), pairs & np.uint64(0xFFFFFFFF)
-    both = (shard << np.uint64(32)) | key
-    order = np.argsort(both)
-    return order, key[order].astype(np.uint32), np.searchsorted(both[order] >> np.uint64(32), np.arange(shards + 1, dtype=np.uint64))
+    return ((pairs >> np.uint64(32)) % np.uint64(shards) << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF))
+
+
+def _shard_starts(placed: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard starts in sorted ``placed`` pairs."""
+    return np.searchsorted(placed, np.arange(shards + 1, dtype=np.uint64) << np.uint64(32))
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -176,8 +178,7 @@ def _counted(docs: DataFrame, text_col: str, shards: int) -> DataFrame:
             order, w_at = _by_shard(w, shards)
             w, w_n = w[order], w_n[order]
             p, p_n = np.unique(np.concatenate(pairs), return_counts=True)
-            order, p, p_at = _pairs_by_shard(p, shards)
-            p_n = p_n[order]
+            p_at, p = _shard_starts(p, shards), p.astype(np.uint32)
             return _table([
                 (k, w[a:b].tobytes(), _planes(w_n[a:b]), _differences(p[c:d]), _planes(p_n[c:d]))
                 for k, (a, b, c, d) in enumerate(zip(w_at, w_at[1:], p_at, p_at[1:])) if b > a or d > c], partial)
@@ -185,7 +186,7 @@ def _counted(docs: DataFrame, text_col: str, shards: int) -> DataFrame:
         for batch in batches:
             for _, found, starts in id_runs(batch.column(0), ids, END):
                 words.append(found)
-                pairs.append(pair_keys(_shifted(found, starts), found))
+                pairs.append(_placed(pair_keys(_shifted(found, starts), found), shards))
                 held += len(found)
                 if held >= TOKENS_AT_ONCE:
                     yield counted()
@@ -281,11 +282,8 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         rare = np.flatnonzero(counts == 0)
         order, rare_at = _by_shard(words[rare], shards)
         found = words[places]
-        pairs, pair = np.unique(pair_keys(_shifted(found, starts), found), return_inverse=True)
-        by_shard, keys, pairs_at = _pairs_by_shard(pairs, shards)
-        rank = np.empty(len(pairs), np.int64)
-        rank[by_shard] = np.arange(len(pairs))
-        return counts, rare[order], rare_at, keys, pairs_at, rank[pair]
+        pairs, pair = np.unique(_placed(pair_keys(_shifted(found, starts), found), shards), return_inverse=True)
+        return counts, rare[order], rare_at, pairs.astype(np.uint32), _shard_starts(pairs, shards), pair
 
     def read(row: dict) -> tuple[np.ndarray, ...]:
         return np.frombuffer(row["words"], np.uint64), _from_planes(row["places"]), np.frombuffer(row["starts"], np.int64)
