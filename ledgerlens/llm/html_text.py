@@ -45,6 +45,18 @@ LABELLED_BLOCKS = """
 48 0.0    6 0.0    52 0.0   0  1
 52 0.0   33 0.2     2 1.0   0  1
 40 0.0    4 0.0    62 0.0   0  1
+ 0 0.0   12 0.0    11 0.0   0  1
+12 0.0   11 0.0    14 0.0   0  1
+11 0.0   14 0.1    12 0.0   0  1
+ 9 0.0   10 0.0     8 0.0   0  1
+14 0.0   12 0.0     0 0.0   0  1
+12 0.0    8 0.0     0 0.0   0  1
+60 0.0    9 0.0     0 0.0   0  1
+13 0.0    7 0.0     0 0.0   0  1
+12 0.0    6 0.0     2 1.0   0  1
+14 0.0    5 0.0     0 0.0   0  1
+15 0.0   10 0.0     2 1.0   0  1
+ 3 1.0   13 0.0    12 0.0   0  1
  2 1.0   24 0.0    44 0.1   0  1
  0 0.0    2 1.0     1 1.0   0  0
  1 1.0    3 1.0     2 1.0   0  0
@@ -64,14 +76,25 @@ FLOW_TAGS = frozenset(
 CONTENT_TAGS = frozenset({"article", "main"})
 BESIDE_TAGS = frozenset("nav aside footer form dialog fieldset menu".split())
 HIDDEN_TAGS = frozenset("script style noscript template svg title textarea select button iframe object canvas audio video".split())
-# Words in the class, id or role of elements that stand beside the content.
+# Words in the class, id or role of elements that stand beside the content. A name such as "has-sidebar" or
+# "content-sidebar-wrap" tells how a page is laid out and may well surround the article.
+LAYOUT_WORDS = frozenset("has with without no custom content main primary layout".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
     "modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
+# Elements whose names describe the whole page.
+PAGE_TAGS = frozenset({"html", "body"})
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+def names_beside(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words that mark an element as one beside the content."""
+    names = [re.findall("[a-z]+", name) for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()]
+    return {word for words in names if not LAYOUT_WORDS.intersection(words) or len(words) == 1 for word in words
+            if word in BESIDE_NAMES or word == "header"}
+
+
 class BlockReader(HTMLParser):
     """Collects the text blocks of a page as (text, words, words in links, place)."""
 
@@ -103,9 +126,9 @@ class BlockReader(HTMLParser):
         elif tag in FLOW_TAGS:
             self.end_block()
             if tag not in VOID_TAGS:
-                names = {n for key, value in attrs if key in ("class", "id", "role") for n in re.findall("[a-z]+", (value or "").lower())}
+                names = set() if tag in PAGE_TAGS else names_beside(attrs)
                 place = self._place()
-                if tag in BESIDE_TAGS or names & BESIDE_NAMES or (place <= 0 and (tag == "header" or "header" in names)):
+                if tag in BESIDE_TAGS or names - {"header"} or (place <= 0 and (tag == "header" or "header" in names)):
                     place = -1
                 elif tag in CONTENT_TAGS and place == 0:
                     place = 1
@@ -177,7 +200,11 @@ def in_article(tree: tuple | float, features: np.ndarray) -> np.ndarray:
 
 
 def labelled_tree(table: str = LABELLED_BLOCKS) -> tuple | float:
+    """The tree grown from a table of labelled blocks and from the same blocks in a content element, which all belong to the article."""
     rows = np.array([line.split() for line in table.strip().splitlines()], float)
+    inside = rows.copy()
+    inside[:, -2:] = 1
+    rows = np.vstack((rows, inside))
     return grow_tree(rows[:, :-1], rows[:, -1])
 
 
