@@ -103,8 +103,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """The mix itself: each taken row of ``docs`` once per copy, with the copy's number in ``mix_copy``.
 
-    Where ids repeat, each of their rows is taken as often as the first of them.
+    Where ids repeat or are null, each of their rows is taken as often as the
+    one taken most often. Columns named ``mix_copy`` and ``mix_copies`` are replaced.
     """
     copies = mix(docs, id_col, **settings).groupBy("doc_id").agg(F.max("copies").alias("mix_copies")).where("mix_copies > 0")
-    return docs.drop("mix_copy", "mix_copies").join(copies.withColumnRenamed("doc_id", id_col), id_col) \
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix_copies")))).drop("mix_copies")
+    kept = docs.drop("mix_copy", "mix_copies")
+    taken = kept.join(copies.withColumnRenamed("doc_id", "mix_id"), F.col(id_col).eqNullSafe(F.col("mix_id")))
+    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix_copies")))) \
+        .select(*kept.columns, "mix_copy")
