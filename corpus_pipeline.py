@@ -3,42 +3,59 @@
 Each stage works on all that the one before it kept. Its result is written as
 Parquet to the cluster's shared folder and read again, so a lost executor costs
 one stage at most.
+
+The filtering stages judge rows, not ids: each row gets a number first, so rows
+that repeat an id, or have none, stay or go by their own text. Of rows that are
+equal in everything, one stays. A null text is an empty text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, exact_dedup, mixing, simhash, toxicity
 from ledgerlens.llm.storage import staged
 
+ROW = "pipeline_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written down so that it stays the same."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model of the labelled ones finds toxic."""
+    """Drop documents that a model of the labelled ones finds toxic; without labels all stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    rejected = toxicity.toxicity(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    scored = toxicity.toxicity(rows.select(F.col(ROW).alias("doc_id"), "text"), model)
+    rejected = scored.where("predicted = 1").select(F.col("doc_id").alias(ROW))
+    return rows.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with the same text."""
-    return exact_dedup.drop_exact_duplicates(docs).select(docs.columns)
+    return exact_dedup.drop_exact_duplicates(numbered(docs), ROW).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return simhash.keep_one_per_group(docs).select(docs.columns)
+    return simhash.keep_one_per_group(numbered(docs), ROW).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.drop_contaminated(docs, benchmark).select(docs.columns)
+    return decontamination.drop_contaminated(numbered(docs), benchmark, ROW).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents as often as their source's target weight asks for."""
+    """Take documents as often as their source's target weight asks for.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
     return mixing.mixed_documents(docs)
 
 
