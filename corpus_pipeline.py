@@ -11,18 +11,27 @@ equal in everything, one stays. A null text is an empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, exact_dedup, mixing, simhash, toxicity
 from ledgerlens.llm.storage import staged
+from ledgerlens.operators.joins import broadcast_if_small
 
 ROW = "pipeline_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written down so that it stays the same."""
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a number for each row: its file's, then its place there, so it is the same in every reading.
+
+    Rows that do not come from files are written down first.
+    """
+    docs = docs if docs.inputFiles() else staged(docs, "numbered")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    # As many rows as there are files.
+    files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    return placed.join(broadcast_if_small(files), "_file") \
+        .select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias(ROW))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
