@@ -87,11 +87,8 @@ def whitened_embeddings_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spelling_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every word of the documents with the more frequent form it is a variant of.
-
-    One in 97 (document, word) pairs gets a typing error first, so that there are known variants to find.
-    """
-    return spelling.spelling_variants(spelling.count_words(load(spark, source_dir, "documents"), typo_every=97))
+    """Every word of the documents with the more frequent form it is a variant of."""
+    return spelling.spelling_variants(spelling.count_words(load(spark, source_dir, "documents")))
 
 
 def packed_documents_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

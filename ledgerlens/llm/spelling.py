@@ -18,9 +18,8 @@ key, and every word is sent to all subtrees that its budget reaches.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import ne
 
 import numpy as np
@@ -163,11 +162,12 @@ class CountTrie:
                     yield x, y
 
 
-def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", typo_every: int = 0) -> DataFrame:
+def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                correct: Callable[[Counter[str], str | None], Counter[str]] | None = None) -> DataFrame:
     """``word`` and ``n`` for all runs of letters; only A-Z are lower-cased, null texts have none.
 
-    With ``typo_every`` set, about one in so many (document, word) pairs loses a
-    letter, chosen by a checksum: made-up typing errors to measure the grouping with.
+    ``correct`` may change the counts of each document before they are added up;
+    it takes them and the document's id as text.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,9 +177,7 @@ def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for first, run in text_runs(batch.column(1)):
                 for row, text in enumerate(run, first):
                     found = Counter(RUN.findall(text.lower().decode("utf-8", "replace")))
-                    if typo_every:
-                        found = _with_typos(found, ids[row], typo_every)
-                    total.update(found)
+                    total.update(correct(found, ids[row]) if correct else found)
                     if len(total) > COUNTED_AT_ONCE:
                         yield _as_batch(total)
                         total.clear()
@@ -193,18 +191,6 @@ def _as_batch(total: Counter[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], ["word", "n"])
 
 
-def _with_typos(found: Counter[str], doc_id: str | None, every: int) -> Counter[str]:
-    start, changed = zlib.crc32(f"{doc_id}:".encode()), {}
-    for word in found:
-        mark = zlib.crc32(word.encode(), start)
-        if mark % every == 0:
-            changed[word] = mark % len(word)
-    for word, times in [(w, found.pop(w)) for w in changed]:
-        place = changed[word]
-        found[word[:place] + word[place + 1 :]] += times
-    return found
-
-
 def _subtree_levels(words: DataFrame, most: int) -> int:
     """How many upper levels leave no subtree of ``words`` (``word``, ``trie``) with over ``most`` words, or all of them."""
     for levels in range(LEVELS + 1):

@@ -2,7 +2,6 @@
 
 import itertools
 import os
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -109,13 +108,8 @@ def test_word_counts(spark):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, word string")
     assert {r.word: r.n for r in spelling.count_words(docs).collect()} == {
         "tree": 5002, "trée": 1, "Été": 1, "house": 5000, "no": 1, "letter": 1}
-    with_typos, expected = spelling.count_words(docs, typo_every=2).collect(), Counter()
-    for k, words in ((0, ["tree", "tree", "trée", "Été"]), (3, ["tree", "house"] * 5000), (4, ["no", "letter"])):
-        for word in words:
-            mark = zlib.crc32(f"{k}:{word}".encode())
-            place = mark % len(word) if mark % 2 == 0 else len(word)
-            expected[word[:place] + word[place + 1 :]] += 1
-    assert {r.word: r.n for r in with_typos} == expected
+    shorter = spelling.count_words(docs, correct=lambda found, doc_id: Counter({doc_id: len(found)}))
+    assert {r.word: r.n for r in shorter.collect()} == {"0": 3, "1": 0, "2": 0, "3": 2, "4": 2}
 
 
 # --- whitening -------------------------------------------------------------------
