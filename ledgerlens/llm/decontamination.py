@@ -15,14 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import staged
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
 WINDOW_WORDS = 5
 SIMILARITY = 0.8
 
 # Characters for private use stand for the slots, so no text has them by chance.
 NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
-NAME_PATTERN = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{L}*"
+# Capitalised words that are no names: articles, pronouns, question words, conjunctions, prepositions and auxiliary verbs.
+FUNCTION_WORDS = (
+    "a an the this that these those i you he she it we they my your his her its our their what which who whose when where why how "
+    "if then than and or but so as at by for from in into of on to with after before while because there not no all each every some "
+    "is are was were do does did has have had can could should would "
+    "der die das den dem ein eine er sie es wir ihr ich und oder aber wenn wie was wer wo warum wann von mit für auf aus bei nach zu im ist sind hat "
+    "le la les un une des du de et ou mais si il elle nous vous ils je que qui comment combien quand où pourquoi dans pour par sur avec est sont "
+    "el los las una y o pero ella yo qué quién cómo cuántos cuándo dónde para con en son del al"
+).split()
+NAME_PATTERN = (rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?!(?iu:{'|'.join(dict.fromkeys(FUNCTION_WORDS))})(?!\p{{L}}))"
+                r"(?:\p{L}++(?<!\p{Lu}\p{Lu})|\p{Lu}(?!\p{L}))")
 NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*"
 # Units that can follow a number.
 UNITS = (
@@ -31,6 +41,8 @@ UNITS = (
     "cent cents dollar dollars euro euros percent degree degrees mph kmh"
 ).split()
 UNIT_PATTERN = rf"(?<={NUMBER}\s)(?:{'|'.join(UNITS)})\b"
+# Bits of the filter that keeps a large benchmark's windows: 32 MB, whatever the benchmark's size.
+FILTER_BITS, PAGE_BITS = 28, 15
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -53,16 +65,44 @@ def template(text: Column) -> Column:
 
 
 def windows(text: Column, size: int = WINDOW_WORDS) -> Column:
-    """Hashes of all runs of ``size`` template words; of the whole template if it is shorter."""
-    hashed = F.transform(template(text), lambda w: F.xxhash64(w))
+    """Hashes of all runs of ``size`` template words; of the whole template if it is shorter.
+
+    A run of nothing but placeholders would be like any other, so its own words are hashed instead.
+    """
+    slots = [F.xxhash64(F.lit(slot)) for slot in (NAME, NUMBER, UNIT)]
+    hashed = F.struct(F.transform(template(text), lambda w: F.xxhash64(w)).alias("shapes"),
+                      F.transform(words(text), lambda w: F.xxhash64(w)).alias("words"))
+
+    def run(of: Column, start: Column) -> Column:
+        return F.xxhash64(*(F.get(of, start + j) for j in range(size)))
+
     return _bound(hashed, lambda h: F.slice(
-        F.transform(h, lambda first, k: F.xxhash64(first, *(F.get(h, k + j) for j in range(1, size)))),
-        F.lit(1), F.greatest(F.size(h) - (size - 1), F.lit(1))))
+        F.transform(h["shapes"], lambda _, k: F.when(
+            F.forall(F.slice(h["shapes"], k + 1, size), lambda w: w.isin(*slots)), run(h["words"], k)).otherwise(run(h["shapes"], k))),
+        F.lit(1), F.greatest(F.size(h["shapes"]) - (size - 1), F.lit(1))))
+
+
+def _known_windows(found: DataFrame, known: DataFrame, broadcast_rows: int) -> DataFrame:
+    """``found`` joined to the benchmark's windows.
+
+    A benchmark of more than ``broadcast_rows`` windows isn't broadcast. Its
+    windows set bits in a filter of fixed size instead, which keeps most other
+    windows of the corpus out of the shuffle.
+    """
+    if known.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return found.join(F.broadcast(known), "window")
+    bit = F.pmod("window", F.lit(1 << FILTER_BITS))
+    page, place = F.shiftright(bit, PAGE_BITS), bit.bitwiseAND((1 << PAGE_BITS) - 1)
+    pages = known.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = found.withColumn("page", page).join(F.broadcast(pages), "page") \
+        .where(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1).drop("page", "bits")
+    return likely.join(known, "window")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", window_words: int = WINDOW_WORDS,
-                 similarity: float = SIMILARITY) -> DataFrame:
+                 similarity: float = SIMILARITY, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     ``doc_id``, ``item_id``, ``matched`` and ``item_windows`` (different windows
@@ -86,9 +126,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         items.select("item_id", F.posexplode(F.arrays_zip(template(F.col("item_text")).alias("shape"), words(F.col("item_text")).alias("value"))).alias("at", "word"))
         .select("item_id", "at", "word.shape", "word.value").where(slot), "benchmark_slots")
 
+    placed = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(windows(F.col(text_col), window_words)).alias("place", "window"))
     found = (
-        docs.select(F.col(id_col).alias("doc_id"), F.posexplode(windows(F.col(text_col), window_words)).alias("place", "window"))
-        .join(broadcast_if_small(known), "window")
+        _known_windows(placed, known, broadcast_rows)
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("ats"))
         .groupBy("doc_id", "item_id").agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).cast("long").alias("matched"),
