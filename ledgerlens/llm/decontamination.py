@@ -31,7 +31,7 @@ FUNCTION_WORDS = (
     "le la les un une des du de et ou mais si il elle nous vous ils je que qui comment combien quand où pourquoi dans pour par sur avec est sont "
     "el los las una y o pero ella yo qué quién cómo cuántos cuándo dónde para con en son del al"
 ).split()
-NAME_PATTERN = (rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?!(?iu:{'|'.join(dict.fromkeys(FUNCTION_WORDS))})(?!\p{{L}}))"
+NAME_PATTERN = (rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(dict.fromkeys(w.capitalize() for w in FUNCTION_WORDS))})(?!\p{{L}}))"
                 r"(?:\p{L}++(?<!\p{Lu}\p{Lu})|\p{Lu}(?!\p{L}))")
 NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*"
 # Units that can follow a number.
@@ -69,17 +69,23 @@ def windows(text: Column, size: int = WINDOW_WORDS) -> Column:
 
     A run of nothing but placeholders would be like any other, so its own words are hashed instead.
     """
-    slots = [F.xxhash64(F.lit(slot)) for slot in (NAME, NUMBER, UNIT)]
-    hashed = F.struct(F.transform(template(text), lambda w: F.xxhash64(w)).alias("shapes"),
-                      F.transform(words(text), lambda w: F.xxhash64(w)).alias("words"))
+    slots = F.create_map(*(F.lit(x) for k, slot in enumerate((NAME, NUMBER, UNIT)) for x in (slot, k)))
+    hashed = F.transform(template(text), lambda w: F.when(w.isin(NAME, NUMBER, UNIT), slots[w].cast("long")).otherwise(F.xxhash64(w)))
 
-    def run(of: Column, start: Column) -> Column:
-        return F.xxhash64(*(F.get(of, start + j) for j in range(size)))
+    def run(of: Column, start: Column) -> list[Column]:
+        return [F.get(of, start + j) for j in range(size)]
 
-    return _bound(hashed, lambda h: F.slice(
-        F.transform(h["shapes"], lambda _, k: F.when(
-            F.forall(F.slice(h["shapes"], k + 1, size), lambda w: w.isin(*slots)), run(h["words"], k)).otherwise(run(h["shapes"], k))),
-        F.lit(1), F.greatest(F.size(h["shapes"]) - (size - 1), F.lit(1))))
+    def worded(start: Column, h: Column) -> Column:
+        """Null for a run of placeholders only: all its numbers are from 0 to 2."""
+        return F.when((F.greatest(*run(h, start), F.lit(0)) > 2) | (F.least(*run(h, start), F.lit(0)) < 0), F.xxhash64(*run(h, start)))
+
+    def completed(runs: Column) -> Column:
+        own_words = F.transform(words(text), lambda w: F.xxhash64(w))
+        return F.when(F.exists(runs, lambda r: r.isNull()), _bound(own_words, lambda own: F.transform(
+            runs, lambda r, k: F.coalesce(r, F.xxhash64(*run(own, k)))))).otherwise(runs)
+
+    return _bound(hashed, lambda h: _bound(F.slice(
+        F.transform(h, lambda _, k: worded(k, h)), F.lit(1), F.greatest(F.size(h) - (size - 1), F.lit(1))), completed))
 
 
 def _known_windows(found: DataFrame, known: DataFrame, broadcast_rows: int) -> DataFrame:
