@@ -42,9 +42,11 @@ def dedup_ledger(raw: DataFrame) -> DataFrame:
     """One row per ``txn_id``: the first arrival, ties broken by the row values.
 
     A single shuffle on ``txn_id`` with an ordered-struct minimum; the six
-    source columns come out unchanged.
+    source columns come out unchanged. Such a minimum needs sorted rows, and few
+    rows are copies, so they are sorted only once, after the shuffle: there a
+    task's share is small enough to stay in memory.
     """
-    return raw.groupBy("txn_id").agg(first_arrival()).select("txn_id", "first.*").select(*LEDGER_COLUMNS)
+    return raw.repartition("txn_id").groupBy("txn_id").agg(first_arrival()).select("txn_id", "first.*").select(*LEDGER_COLUMNS)
 
 
 def drop_seen(batch: DataFrame, seen_ids: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
