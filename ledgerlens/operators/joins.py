@@ -1,4 +1,4 @@
-"""Join helpers with a checked broadcast.
+"""Join helpers: a checked broadcast, and rows dealt out by a key.
 
 A side is broadcast only after its row count is measured against a bound;
 beyond the bound the join is left to the planner (sort-merge, or a
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is shipped whole to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
+# Rows of the source tables for which one more partition is made.
+ROWS_PER_PARTITION = 500_000
+
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
@@ -22,3 +25,14 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     """
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
+
+
+def deal_out(df: DataFrame, key: str, *sources: DataFrame, rows: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` partitioned by ``key``, with more partitions the more rows its ``sources`` have.
+
+    For steps that make many rows out of each one: grouped by ``key`` and
+    anything else, these need no further shuffle, and a task's share of them
+    stays the same however large the sources are. Counting a source table
+    reads its file footers only.
+    """
+    return df.repartition(1 + sum(source.count() for source in sources) // rows, key)

@@ -45,15 +45,14 @@ def catalogue(products: DataFrame) -> DataFrame:
 def distinct_lines_by_txn(lines: DataFrame) -> DataFrame:
     """Distinct lines with ``line_rank`` 1 on the first line (smallest ``line_id``) of each transaction.
 
-    Copies share every value, so they are removed by grouping on all columns,
-    and each transaction's first line is found by a ``min`` aggregate; both
-    combine inside each scan task before any shuffle. The first line is then
-    marked by a join on ``txn_id``, the key of the ledger join, which adaptive
-    execution splits if one transaction holds a large share of the lines. No
-    transaction's lines are sorted in one task, and reports that do not use
-    ``line_rank`` run without that join.
+    The lines are shuffled once, on ``txn_id``, the key of the ledger join.
+    Copies share every value, so they are removed by grouping on all columns;
+    each transaction's first line is found by a ``min`` aggregate and marked by
+    a join on ``txn_id``. All of this and the ledger join work on the lines as
+    they lie then. Reports that do not use ``line_rank`` run without that join.
     """
-    slim = lines.select("txn_id", "line_id", "product_id", "quantity").where(F.col("txn_id").isNotNull()).distinct()
+    slim = lines.select("txn_id", "line_id", "product_id", "quantity").where(F.col("txn_id").isNotNull())
+    slim = slim.repartition("txn_id").distinct()
     # min_by instead of min: for a plain minimum the optimizer drops the distinct
     # below it, and the lines would then be read a second time.
     first = slim.groupBy("txn_id").agg(F.min_by("line_id", "line_id").alias("_first_line"))

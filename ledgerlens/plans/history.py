@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeframes import WINDOWS, AsOf, SnapshotClock, age_days, daypart_of, parse_event_date, weekday_of
+from ledgerlens.operators.joins import deal_out
 from ledgerlens.operators.ledger import (
     dedup_ledger,
     drop_seen,
@@ -147,20 +148,22 @@ def finished_snapshots(spark: SparkSession, path: str) -> set[str]:
     return {str(r[0]) for r in read_table(spark, manifest).select("snapshot_date").distinct().collect()}
 
 
-def month_end_profiles(deduped: DataFrame, lines: DataFrame, products: DataFrame, members: DataFrame,
+def month_end_profiles(raw: DataFrame, lines: DataFrame, products: DataFrame, members: DataFrame,
                        months: list[dt.date]) -> DataFrame:
     """Month-end profiles of ``months`` in one pass, tagged with ``snapshot_date``.
 
-    ``deduped`` is the ledger deduplicated over the whole table. It is parsed
-    and joined to its lines once. Rows that no snapshot can tell apart (same
+    The ledger is deduplicated over the whole table, parsed and joined to its
+    lines once. Rows that no snapshot can tell apart (same
     customer, product, day, daypart, sign of points and month of arrival) are
     then added up, and only these sums are repeated for every month end they
-    had arrived by. The profile aggregates group by (snapshot, customer),
-    reading each snapshot's clock from its date. Partial aggregation runs
-    before any shuffle, so no snapshot or customer lands whole in one task.
+    had arrived by. The sums are dealt out by customer before that, so the
+    repeated rows are never shuffled: the profile aggregates group them by
+    (snapshot, customer) where they are, reading each snapshot's clock from its
+    date. A customer has no more sums than there are such days and products,
+    however many transactions it made.
     """
     clock = SnapshotClock("snapshot_date", 0.5)
-    ledger = with_event_time(deduped)
+    ledger = with_event_time(dedup_ledger(raw))
     ledger = (
         ledger.withColumn("hour", F.hour("event_ts"))
         .withColumn("weekday", weekday_of(F.col("event_ts")))
@@ -177,7 +180,7 @@ def month_end_profiles(deduped: DataFrame, lines: DataFrame, products: DataFrame
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("points").alias("points"))
     )
     dates = F.array(*[F.lit(end.date) for end in ends])
-    tagged = daily.withColumn(
+    tagged = deal_out(daily, "customer_id", raw, lines).withColumn(
         "snapshot_date", F.explode(F.slice(dates, F.col("missed") + 1, F.lit(len(ends))))
     ).withColumn("age_days", age_days(F.col("event_date"), clock))
     core = profile_from_enriched(tagged, clock, by=("snapshot_date",), weight="rows")
@@ -192,8 +195,7 @@ def backfill_monthly_profiles(spark: SparkSession, raw, lines, products, members
                               last_month: str, path: str) -> list[str]:
     """Build the month-end profile of every month not yet finished; return the months built.
 
-    The ledger is deduplicated once into a staging table sorted by arrival.
-    All missing months are then computed in one pass and staged; each staged
+    All missing months are computed in one pass and staged; each staged
     month is counted, its partition replaced, read back and checked, and
     only then recorded in the manifest. A rerun after a stop builds only the
     months missing from the manifest and never rewrites a finished one.
@@ -202,17 +204,14 @@ def backfill_monthly_profiles(spark: SparkSession, raw, lines, products, members
     todo = [m for m in month_starts(first_month, last_month) if month_end(m).date.isoformat() not in done]
     if not todo:
         return []
-    dedup_path = f"{path}/_dedup_ledger"
-    # Sorted by arrival inside each file, so ingested_at bounds skip row groups.
-    write_table(dedup_ledger(raw).sortWithinPartitions("ingested_at"), dedup_path)
-    deduped = read_table(spark, dedup_path)
     days = [month_end(m).date for m in todo]
     staging = f"{path}/_staging/backfill={days[0].isoformat()}_{days[-1].isoformat()}"
-    snaps = month_end_profiles(deduped, lines, products, members, todo)
+    snaps = month_end_profiles(raw, lines, products, members, todo)
     write_table(snaps, staging, partition_by=["snapshot_date"])
     staged = read_table(spark, staging)
     expected = {str(r[0]): r[1] for r in staged.groupBy("snapshot_date").count().collect()}
-    write_table(staged, path, partition_by=["snapshot_date"])
+    # Few files per month, whatever number of tasks computed it.
+    write_table(staged.hint("rebalance", "snapshot_date"), path, partition_by=["snapshot_date"])
     back = read_table(spark, path).where(F.col("snapshot_date").isin([d.isoformat() for d in days]))
     got = {str(r[0]): r[1] for r in back.groupBy("snapshot_date").count().collect()}
     if got != expected:
