@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import broadcast_if_small, deal_out
 from ledgerlens.operators.ledger import dedup_ledger, ledger_sql_ctes
 
 
@@ -46,14 +46,17 @@ def item_recommendations(raw_ledger: DataFrame, txn_lines: DataFrame, shop_lines
     An item's score is the number of transactions that hold it and one of the
     customer's items, summed over these. Ties go to the smaller id. A customer
     has at most one row per catalogue item here, however much was redeemed.
+    Customers are dealt out before their items are joined to the pairs, so each
+    one's scores are added up and ranked in one place.
     """
     items = redeemed_items(raw_ledger, txn_lines, shop_lines, products)
     pairs = _pair_counts(items)
     both_ways = pairs.union(pairs.select("product_b", "product_a", "txn_count")).toDF("own", "product_id", "score")
     owned = items.where("customer_id IS NOT NULL").select("customer_id", F.col("product_id").alias("own")).distinct()
-    # Owned items take part with a mark instead of being removed by another join.
-    scores = owned.join(broadcast_if_small(both_ways), "own").select("customer_id", "product_id", "score", F.lit(False).alias("has")) \
-        .union(owned.select("customer_id", "own", F.lit(0), F.lit(True))) \
+    # Each item is paired with itself too: owned items take part with a mark instead of being removed by another join.
+    itself = products.select("product_id", "product_id", F.lit(0), F.lit(True))
+    partners = both_ways.withColumn("has", F.lit(False)).union(itself)
+    scores = deal_out(owned, "customer_id", txn_lines, shop_lines).join(broadcast_if_small(partners), "own") \
         .groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"), F.max("has").alias("has"))
     best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
     return scores.where("NOT has").withColumn("rec_rank", F.row_number().over(best)).where(F.col("rec_rank") <= per_customer) \
