@@ -52,16 +52,18 @@ def dedup_ledger(raw: DataFrame) -> DataFrame:
 def drop_seen(batch: DataFrame, seen_ids: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Rows of ``batch`` whose ``txn_id`` is not among ``seen_ids``.
 
-    A micro-batch is small next to the history of seen ids, so its distinct
-    ids are broadcast (after a row-count check) and the history is only
-    scanned against them, never shuffled; the few hits are then removed from
-    the batch. Beyond the bound the plain anti-join is left to the planner.
+    A micro-batch is small next to the history of seen ids, so hashes of its
+    ids, eight bytes each, are broadcast (after a row-count check) and the
+    history is only scanned against them, never shuffled. The few seen ids with
+    such a hash are then compared in full with the batch. Beyond the bound the
+    plain anti-join is left to the planner.
     """
-    ids = batch.select("txn_id").distinct()
-    shipped = broadcast_if_small(ids, max_broadcast_rows)
-    if shipped is ids:
+    id_hash = F.xxhash64("txn_id").alias("id_hash")
+    hashes = batch.select(id_hash).distinct()
+    shipped = broadcast_if_small(hashes, max_broadcast_rows)
+    if shipped is hashes:
         return batch.join(seen_ids.select("txn_id"), "txn_id", "left_anti")
-    hits = seen_ids.select("txn_id").join(shipped, "txn_id", "left_semi").distinct()
+    hits = seen_ids.select("txn_id", id_hash).join(shipped, "id_hash", "left_semi").select("txn_id").distinct()
     return batch.join(hits, "txn_id", "left_anti")
 
 

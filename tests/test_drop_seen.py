@@ -13,3 +13,10 @@ def test_drop_seen(spark, bound):
     seen = spark.createDataFrame([("b",), ("x",), ("b",)], "txn_id string")
     got = sorted(tuple(r) for r in drop_seen(batch, seen, bound).collect())
     assert got == [("a", "c1"), ("c", None)]
+
+
+def test_only_hashes_of_ids_are_broadcast(spark):
+    batch = spark.createDataFrame([("a", "c1")], "txn_id string, customer_id string")
+    seen = spark.createDataFrame([("b",)], "txn_id string")
+    plan = drop_seen(batch, seen)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange HashedRelationBroadcastMode(List(input[0, bigint" in plan
